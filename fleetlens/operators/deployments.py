@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-RULE_SCHEMA = StructType.fromDDL(
+RULE_SCHEMA = (
     "category STRING, collection STRING, approval BOOLEAN, action STRING, purpose STRING, "
     "notification STRING")
 
