@@ -43,3 +43,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = tempfile.mkdtemp(prefix="fleetlens-")
         spark.conf.set(CHECKPOINT_CONF, base)
     return os.path.join(base, "fleetlens", *parts, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS or
+    an object store), asked through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
