@@ -29,11 +29,14 @@ MAX_LIST_ITEMS = 999
 
 def variable_map(entries: Column) -> Column:
     """Map from case-folded name to value; the first entry of a name wins."""
-    named = F.filter(F.coalesce(entries, F.array()), lambda e: e["name"].isNotNull())
-    keys = F.transform(named, lambda e: F.lower(e["name"]))
-    firsts = F.filter(named, lambda e, i: F.array_position(keys, F.lower(e["name"])) == i + 1)
-    return F.map_from_arrays(F.transform(firsts, lambda e: F.lower(e["name"])),
-                             F.transform(firsts, lambda e: e["value"]))
+    empty = F.create_map().cast("map<string,string>")
+
+    def add(acc, e):
+        key = F.lower(e["name"])
+        return F.when(key.isNull() | F.map_contains_key(acc, key), acc).otherwise(
+            F.map_concat(acc, F.create_map(key, e["value"])))
+
+    return F.aggregate(F.coalesce(entries, F.array()), empty, add)
 
 
 def substitute(template: Column, variables: Column, max_replacements: int = MAX_REPLACEMENTS) -> Column:
@@ -43,10 +46,12 @@ def substitute(template: Column, variables: Column, max_replacements: int = MAX_
     '%'. The first name with a non-empty value is replaced and the next pass
     starts again from the beginning, so a value can bring in new references.
     It stops when no name has a value or after ``max_replacements``; the result
-    is trimmed.
+    is trimmed. Once a pass finds nothing, the remaining passes only test a
+    flag.
     """
     def step(acc, _):
-        segs = F.split(acc, "%", -1)
+        text = acc["t"]
+        segs = F.split(text, "%", -1)
         n = F.size(segs)
         usable = F.transform(segs, lambda s, i: (i >= 1) & (i <= n - 2)
                              & F.coalesce(F.length(F.try_element_at(variables, F.lower(s))) > 0, F.lit(False)))
@@ -54,10 +59,12 @@ def substitute(template: Column, variables: Column, max_replacements: int = MAX_
         value = F.try_element_at(variables, F.lower(F.get(segs, p - 1)))
         replaced = F.concat(F.array_join(F.slice(segs, 1, p - 1), "%"), value,
                             F.array_join(F.slice(segs, p + 1, n), "%"))
-        return F.when(acc.isNull() | (p == 0), acc).otherwise(replaced)
+        found = F.struct(F.when(p > 0, replaced).otherwise(text).alias("t"), (p == 0).alias("done"))
+        return F.when(acc["done"], acc).otherwise(found)
 
-    out = F.aggregate(F.sequence(F.lit(1), F.lit(max_replacements)), template, step)
-    return F.trim(out)
+    start = F.struct(template.alias("t"), template.isNull().alias("done"))
+    out = F.aggregate(F.sequence(F.lit(1), F.lit(max_replacements)), start, step)
+    return F.trim(out["t"])
 
 
 def _snapshot_vars(inventory: DataFrame) -> DataFrame:
@@ -119,18 +126,30 @@ def renumber_variables(inventory: DataFrame, base: str = "Applications", digits:
 
 def collect_numbered_lists(inventory: DataFrame, base: str = "Applications") -> DataFrame:
     """Ordered list from ``base001``.. (or ``base1``..), up to 999 items, stopping
-    at the first missing or blank item; repeats kept once."""
-    s = _snapshot_vars(inventory).select("resource_id", variable_map(F.col("ts_variables")).alias("_vars"),
-                                         F.size("ts_variables").alias("_n"))
+    at the first missing or blank item; repeats kept once.
+
+    Only as many positions as the device has variables (plus one) can hold an
+    item before the first gap, so the walk covers that many positions and
+    stops testing once it has met the gap.
+    """
     b = base.lower()
-    upto = F.least(F.lit(MAX_LIST_ITEMS), F.greatest(F.col("_n"), F.lit(0)) + 1)
-    vals = F.transform(F.sequence(F.lit(1), upto), lambda k: F.coalesce(
-        F.try_element_at(F.col("_vars"), F.concat(F.lit(b), F.lpad(k.cast("string"), 3, "0"))),
-        F.try_element_at(F.col("_vars"), F.concat(F.lit(b), k.cast("string")))))
-    bad = F.array_position(F.transform(vals, lambda x: is_blank(x) | (x == "")), F.lit(True))
-    items = F.when(bad == 0, vals).otherwise(F.slice(vals, 1, (bad - 1).cast("int")))
-    return (s.select("resource_id", F.array_distinct(items).alias("items"))
-            .filter(F.size("items") > 0))
+    s = (_snapshot_vars(inventory)
+         .select("resource_id", variable_map(F.col("ts_variables")).alias("_vars")))
+    vars_ = F.col("_vars")
+    upto = F.least(F.lit(MAX_LIST_ITEMS), F.size(F.map_keys(vars_)) + 1)
+
+    def step(acc, k):
+        v = F.coalesce(F.try_element_at(vars_, F.concat(F.lit(b), F.lpad(k.cast("string"), 3, "0"))),
+                       F.try_element_at(vars_, F.concat(F.lit(b), k.cast("string"))))
+        items = acc["items"]
+        grown = F.when(F.array_contains(items, v), items).otherwise(F.array_append(items, v))
+        nxt = F.when(is_blank(v) | (v == ""), F.struct(items.alias("items"), F.lit(True).alias("stop"))) \
+            .otherwise(F.struct(grown.alias("items"), F.lit(False).alias("stop")))
+        return F.when(acc["stop"], acc).otherwise(nxt)
+
+    start = F.struct(F.array().cast("array<string>").alias("items"), F.lit(False).alias("stop"))
+    items = F.aggregate(F.sequence(F.lit(1), upto), start, step)["items"]
+    return s.select("resource_id", items.alias("items")).filter(F.size("items") > 0)
 
 
 def redact_sensitive(inventory: DataFrame, patterns: tuple[str, ...] = DENY_PATTERNS) -> DataFrame:
