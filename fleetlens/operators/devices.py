@@ -249,3 +249,162 @@ def merge_current_state(current: DataFrame | None, incoming: DataFrame) -> DataF
         new = current.select(CURRENT_STATE_COLUMNS).withColumn("_stored", F.lit(1)).unionByName(new)
     return latest_per_key(new, ["resource_id"],
                           [F.col("collected_at").desc(), F.col("_stored").desc()]).drop("_stored")
+
+
+# Operating-system SKU codes (Win32_OperatingSystem.OperatingSystemSKU) and
+# their edition names.
+OS_SKUS = {
+    1: "ULTIMATE", 2: "HOMEBASIC", 3: "HOMEBASICPREMIUM", 4: "ENTERPRISE", 5: "HOMEBASICN",
+    6: "BUSINESS", 7: "SERVERSTANDARD", 8: "SERVERDATACENTER", 9: "SERVERSMALLBUSINESS",
+    10: "SERVERENTERPRISE", 11: "STARTER", 12: "SERVERDATACENTERCORE", 13: "SERVERSTANDARDCORE",
+    14: "SERVERENTERPRISECORE", 15: "SERVERENTERPRISEITANIUM", 16: "BUSINESSN", 17: "SERVERWEB",
+    18: "SERVERCLUSTER", 19: "SERVERHOME", 20: "SERVERSTORAGEEXPRESS", 21: "SERVERSTORAGESTANDARD",
+    22: "SERVERSTORAGEWORKGROUP", 23: "SERVERSTORAGEENTERPRISE", 24: "SERVERFORSMALLBUSINESS",
+    25: "SERVERSMALLBUSINESSPREMIUM", 26: "HOMEPREMIUMN", 27: "ENTERPRISEN", 28: "ULTIMATEN",
+    29: "SERVERWEBCORE", 30: "MEDIUMBUSINESSSERVERMANAGEMENT", 31: "MEDIUMBUSINESSSERVERSECURITY",
+    32: "MEDIUMBUSINESSSERVERMESSAGING", 33: "SERVERFOUNDATION", 34: "SERVERHOMEPREMIUM",
+    35: "SERVERFORSMALLBUSINESSV", 36: "STANDARDSERVERV", 37: "DATACENTERSERVERV",
+    38: "ENTERPRISESERVERV", 39: "DATACENTERSERVERCOREV", 40: "STANDARDSERVERCOREV",
+    41: "ENTERPRISESERVERCOREV", 42: "HYPERV", 43: "SERVERSTORAGEEXPRESSCORE",
+    44: "SERVERSTORAGESTANDARDCORE", 45: "SERVERSTORAGEWORKGROUPCORE", 46: "SERVERSTORAGEENTERPRISECORE",
+    47: "STARTERN", 48: "PROFESSIONAL", 49: "PROFESSIONALN", 50: "SERVERSBSOLUTION",
+    51: "SERVERFORSBSOLUTIONS", 52: "STANDARDSERVERSOLUTIONS", 53: "STANDARDSERVERSOLUTIONSCORE",
+    54: "SBSOLUTIONSERVEREM", 55: "SERVERFORSBSOLUTIONSEM", 56: "SERVERSOLUTIONEMBEDDED",
+    57: "SERVERSOLUTIONEMBEDDEDCORE", 59: "ESSENTIALBUSINESSSERVERMGMT", 60: "ESSENTIALBUSINESSSERVERADDL",
+    61: "ESSENTIALBUSINESSSERVERMGMTSVC", 62: "ESSENTIALBUSINESSSERVERADDLSVC",
+    63: "SMALLBUSINESSSERVERPREMIUMCORE", 64: "CLUSTERSERVERV", 65: "EMBEDDED", 66: "STARTERE",
+    67: "HOMEBASICE", 68: "HOMEPREMIUME", 69: "PROFESSIONALE", 70: "ENTERPRISEE", 71: "ULTIMATEE",
+    74: "PRERELEASE", 78: "ENTERPRISEEVAL", 121: "EDUCATION", 122: "EDUCATIONN", 125: "ENTERPRISES",
+    126: "ENTERPRISESN", 129: "ENTERPRISESEVAL",
+}
+# Product-suite bits tested in this order for systems before version 6, and
+# the edition each implies.
+SUITE_EDITIONS = (
+    (1, "SERVERSMALLBUSINESS"), (2, "SERVERENTERPRISE"), (4, "SERVERBACKOFFICE"),
+    (8, "SERVERCOMMUNICATIONSERVER"), (32, "SERVERSMALLBUSINESS"), (64, "EMBEDDED"),
+    (128, "SERVERDATACENTER"), (512, "HOME"), (1024, "SERVERWEB"), (8192, "SERVERSTORAGESTANDARD"),
+    (16384, "SERVERCLUSTER"),
+)
+# Build numbers of the systems recognised by build alone.
+OS_BUILDS = {"1381": "NT", "2195": "2000", "2600": "XP", "3790": "2003"}
+# Editions with the high-end features (BitLocker, several language packs);
+# every server edition also counts.
+HIGH_END_EDITIONS = ("ULTIMATE", "ULTIMATEE", "ULTIMATEN", "ENTERPRISE", "ENTERPRISEN", "ENTERPRISES",
+                     "ENTERPRISESN", "PROFESSIONAL", "PROFESSIONALN", "EDUCATION", "EDUCATIONN",
+                     "HYPERV", "PRERELEASE")
+SERVER_PRODUCT_TYPES = ("servernt", "lanmannt", "2", "3")
+
+
+def os_columns() -> list[Column]:
+    winpe = F.coalesce(F.col("os.is_winpe"), F.lit(False))
+    server = ~winpe & F.coalesce(F.lower(F.trim("os.product_type")).isin(*SERVER_PRODUCT_TYPES), F.lit(False))
+    parts = F.split("os.version", r"\.")
+    major = F.get(parts, 0).try_cast("int")
+    minor = F.get(parts, 1).try_cast("int")
+    by_build = _lookup(OS_BUILDS, F.trim("os.build_number"))
+    family = (
+        F.when(winpe, "WinPE")
+        .when(by_build.isNotNull(), by_build)
+        .when((major == 6) & (minor == 1), F.when(server, "2008R2").otherwise("Win7Client"))
+        .when((major == 6) & (minor == 0), F.when(server, "2008").otherwise("Vista"))
+        .otherwise("Other")
+    )
+    suite = F.col("os.product_suite")
+    by_suite = F.when(server, "SERVERSTANDARD").otherwise("PROFESSIONAL")
+    for bit, name in reversed(SUITE_EDITIONS):
+        by_suite = F.when(suite.bitwiseAND(bit) != 0, name).otherwise(by_suite)
+    by_sku = _lookup(OS_SKUS, F.col("os.sku"))
+    edition = F.when(major < 6, F.when(suite.isNotNull(), by_suite).otherwise(by_sku)).otherwise(by_sku)
+    high_end = F.coalesce(edition.isin(*HIGH_END_EDITIONS) | edition.contains("SERVER"), F.lit(False))
+    return [family.alias("os_version"), server.alias("is_server_os"), edition.alias("os_sku"),
+            high_end.alias("is_high_end_sku")]
+
+
+def classify_os(inventory: DataFrame) -> DataFrame:
+    """OS family, server flag, edition and high-end flag per device.
+
+    The family comes from the build number for the oldest systems, else from
+    version 6.0 or 6.1 and the server flag, else 'Other'; WinPE overrides.
+    The edition comes from the SKU code, or before version 6 from the first
+    product-suite bit that is set. The high-end flag marks the editions with
+    BitLocker and several language packs, and every server edition.
+    """
+    return latest_snapshot(inventory.select("resource_id", "collected_at", "os")).select(
+        "resource_id", *os_columns())
+
+
+# Units a conformed property may be scaled from.
+UNIT_DIVISORS = {"KB": 1024, "MB": 1024 ** 2, "GB": 1024 ** 3, "ms": 1000}
+
+
+def conform_inventory(raw: DataFrame, schema) -> DataFrame:
+    """Conform a raw inventory class to a typed schema in one projection.
+
+    ``schema`` is a ``StructType`` whose field metadata says where each value
+    comes from and how to read it: ``source`` (a column path, default the
+    field name), ``key`` and ``reported`` (fields neither key nor reported are
+    left out), and ``unit``: 'KB', 'MB', 'GB' divide bytes by 1024, 1024² or
+    1024³; 'ms' turns milliseconds into seconds; 'hex' reads hexadecimal
+    text; 'dmtf' reads DMTF datetime text; 'interval' reads DMTF interval text
+    ``ddddddddHHMMSS.mmmmmm:000`` into seconds. A value that does not convert
+    is null.
+    """
+    cols = []
+    for f in schema.fields:
+        md = f.metadata or {}
+        if not (md.get("key") or md.get("reported", True)):
+            continue
+        src = F.col(md.get("source", f.name))
+        unit = md.get("unit")
+        if unit in UNIT_DIVISORS:
+            val = F.floor(src.try_cast("double") / F.lit(UNIT_DIVISORS[unit]))
+        elif unit == "hex":
+            val = F.conv(F.regexp_replace(src.cast("string"), "^(0x|0X)", ""), 16, 10)
+        elif unit == "dmtf":
+            val = dmtf_wallclock(src.cast("string"))
+        elif unit == "interval":
+            m = r"^(\d{8})(\d{2})(\d{2})(\d{2})\.(\d{6}):000$"
+            txt = src.cast("string")
+            val = F.when(txt.rlike(m), (
+                F.regexp_extract(txt, m, 1).cast("bigint") * 86400
+                + F.regexp_extract(txt, m, 2).cast("bigint") * 3600
+                + F.regexp_extract(txt, m, 3).cast("bigint") * 60
+                + F.regexp_extract(txt, m, 4).cast("bigint")))
+        else:
+            val = src
+        cols.append(val.try_cast(f.dataType).alias(f.name, metadata=md))
+    return raw.select(cols)
+
+
+def snapshot_schema():
+    """Typed properties of the hardware and OS snapshot, with their sources
+    and units: the class that ``conform_inventory`` reads from the inventory."""
+    from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, \
+        TimestampNTZType
+
+    def f(name, dtype, source, **md):
+        return StructField(name, dtype, True, {"source": source, **md})
+
+    return StructType([
+        f("resource_id", LongType(), "resource_id", key=True),
+        f("collected_at", TimestampNTZType(), "collected_at", key=True),
+        f("caption", StringType(), "os.caption"),
+        f("build_number", LongType(), "os.build_number"),
+        f("last_boot", TimestampNTZType(), "os.last_boot", unit="dmtf"),
+        f("local_time", TimestampNTZType(), "os.local_time", unit="dmtf"),
+        f("is_winpe", BooleanType(), "os.is_winpe"),
+        f("make", StringType(), "hardware.make"),
+        f("model", StringType(), "hardware.model"),
+        f("memory_mb", LongType(), "hardware.memory_bytes", unit="MB"),
+        f("memory_gb", LongType(), "hardware.memory_bytes", unit="GB"),
+        f("serial", StringType(), "hardware.serial", reported=False),
+    ])
+
+
+def device_fact_table(inventory: DataFrame) -> DataFrame:
+    """Every gathered fact of each device, identifiers included, in one row:
+    the input of computed settings and rule evaluation."""
+    return latest_snapshot(inventory).select(
+        "resource_id", *chassis_columns(), *virtual_columns(), *fact_columns(), *network_columns(),
+        *encryption_columns("encryption_method", "encryption_type"), *reboot_columns(with_signals=False),
+        *os_columns())

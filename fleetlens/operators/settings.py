@@ -177,3 +177,75 @@ def content_hosts(inventory: DataFrame) -> DataFrame:
     entries = F.transform(F.split("_loc", ","), lambda e: F.trim(e))
     first = F.get(F.filter(entries, lambda e: (e != "") & ~e.contains(PXE_SHARE)), 0)
     return s.select("resource_id", host_of(first).alias("host"))
+
+
+# Platform checks: each platform holds when all of its conditions hold on the
+# device's latest snapshot. Conditions are Spark SQL over the snapshot columns.
+DEFAULT_PLATFORM_CHECKS = {
+    "Windows 10 x64": ["lower(os.caption) LIKE 'microsoft windows 10%'",
+                       "upper(hardware.architecture) IN ('AMD64', 'X64')"],
+    "Windows 11 x64": ["try_cast(os.build_number AS INT) >= 22000",
+                       "upper(hardware.architecture) IN ('AMD64', 'X64')"],
+    "Windows Server": ["os.product_type IN ('2', '3')"],
+    "Windows PE": ["os.is_winpe"],
+}
+WINPE_PLATFORM = "Windows PE"
+
+
+def supported_platforms(inventory: DataFrame, checks: dict[str, list[str]] | None = None,
+                        platforms: list[str] | None = None) -> DataFrame:
+    """Whether each device supports each platform: every check of the platform
+    holds. A platform without checks is false; a device running WinPE supports
+    only 'Windows PE'. All checks are evaluated in the device's own row, so the
+    division needs no shuffle."""
+    checks = DEFAULT_PLATFORM_CHECKS if checks is None else checks
+    platforms = list(checks) if platforms is None else platforms
+    snap = latest_snapshot(inventory.select("resource_id", "collected_at", "os", "hardware"))
+    winpe = F.coalesce(F.col("os.is_winpe"), F.lit(False))
+    entries = []
+    for name in platforms:
+        conds = checks.get(name) or []
+        ok = F.lit(bool(conds))
+        for c in conds:
+            ok = ok & F.coalesce(F.expr(c).cast("boolean"), F.lit(False))
+        ok = F.when(winpe, F.lit(name == WINPE_PLATFORM)).otherwise(ok)
+        entries.append(F.struct(F.lit(name).alias("platform"), ok.alias("supported")))
+    return snap.select("resource_id", F.inline(F.array(*entries)))
+
+
+EXPRESSION = r"#([^#]*)#"
+
+
+def compile_setting(template: str) -> Column:
+    """A setting value with embedded ``#expression#`` parts as one column: the
+    text around them stays, each part is a Spark SQL expression over the
+    device's columns."""
+    import re
+
+    pieces, last = [], 0
+    for m in re.finditer(EXPRESSION, template):
+        if m.start() > last:
+            pieces.append(F.lit(template[last:m.start()]))
+        pieces.append(F.expr(m.group(1)).cast("string"))
+        last = m.end()
+    if last < len(template):
+        pieces.append(F.lit(template[last:]))
+    return F.concat(*pieces) if pieces else F.lit("")
+
+
+# Settings computed per device from its gathered facts.
+DEFAULT_COMPUTED_SETTINGS = {
+    "ComputerDescription": "#make# #model#",
+    "MemoryGB": "#floor(memory_mib / 1024)#",
+    "AssetName": "#upper(coalesce(serial, 'UNKNOWN'))#-#coalesce(architecture, 'X86')#",
+    "IsLaptop": "#cast(on_battery OR is_laptop AS STRING)#",
+}
+
+
+def computed_settings(facts: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
+    """Evaluate caller-supplied expressions embedded in setting values: one row
+    per device and setting. Expressions are compiled once on the driver and
+    evaluated by Spark in one projection."""
+    settings = DEFAULT_COMPUTED_SETTINGS if settings is None else settings
+    entries = [F.struct(F.lit(k).alias("name"), compile_setting(v).alias("value")) for k, v in settings.items()]
+    return facts.select("resource_id", F.inline(F.array(*entries)))

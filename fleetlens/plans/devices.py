@@ -63,3 +63,11 @@ def write_device_properties(spark: SparkSession, tables_dir: str, out_path: str)
 
 def inventory_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.merge_current_state(None, _inv(spark, tables_dir))
+
+
+def classify_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.classify_os(_inv(spark, tables_dir))
+
+
+def conform_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.conform_inventory(_inv(spark, tables_dir), dv.snapshot_schema())

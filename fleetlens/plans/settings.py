@@ -35,3 +35,13 @@ def redact_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.content_hosts(_inv(spark, tables_dir))
+
+
+def supported_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.supported_platforms(_inv(spark, tables_dir))
+
+
+def computed_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlens.operators.devices import device_fact_table
+
+    return st.computed_settings(device_fact_table(_inv(spark, tables_dir)))
