@@ -67,10 +67,14 @@ def substitute(template: Column, variables: Column, max_replacements: int = MAX_
     return F.trim(out["t"])
 
 
-def _snapshot_vars(inventory: DataFrame) -> DataFrame:
+def latest_variables(inventory: DataFrame) -> DataFrame:
+    """Each device's deployment variables from its latest snapshot."""
     return latest_snapshot(inventory.select("resource_id", "collected_at", "ts_variables"))
 
 
+_snapshot_vars = latest_variables
+
+
 def substitute_variables(inventory: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """One row per device and template with the expanded value."""
     templates = DEFAULT_TEMPLATES if templates is None else templates

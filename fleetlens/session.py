@@ -51,3 +51,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Set the context's checkpoint folder from ``spark.checkpoint.dir`` (or a
+    fresh shared folder when the session names none) and return it."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark, "checkpoints")
+    sc.setCheckpointDir(base)
+    return base
