@@ -136,3 +136,11 @@ def first_value_by_name(entries: Column, name: str) -> Column:
     ignoring case."""
     hit = F.filter(entries, lambda e: F.lower(e["name"]) == F.lit(name.lower()))
     return F.get(hit, 0)["value"]
+
+
+def order_report(df: DataFrame, keys: list[tuple[str, str]], tie_breakers: list[str]) -> DataFrame:
+    """Order a report as its last step: ``keys`` are (column, 'asc'|'desc')
+    with mixed directions, then unique tie-breaker columns so the order is
+    total and does not depend on partitioning."""
+    order = [F.col(c).desc_nulls_last() if d.lower() == "desc" else F.col(c).asc_nulls_first() for c, d in keys]
+    return df.orderBy(*order, *[F.col(c).asc() for c in tie_breakers])

@@ -237,3 +237,35 @@ def upsert_collection_variables(apps: DataFrame, existing: DataFrame | None = No
                           F.lower("collection_id").alias("_c"), F.lower("name").alias("_n"))
     kept = old.join(new.select("_c", "_n"), ["_c", "_n"], "left_anti")
     return kept.unionByName(new).select("collection_id", "name", "value")
+
+
+def application_key(ci_unique_id: Column) -> Column:
+    """The folder-link key of an application: the first two '/' parts of its
+    unique ID."""
+    return F.concat_ws("/", F.split_part(ci_unique_id, F.lit("/"), F.lit(1)),
+                       F.split_part(ci_unique_id, F.lit("/"), F.lit(2)))
+
+
+def folder_paths(items: DataFrame, nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+    """Console folder path of each item, walking parents up to the root.
+
+    ``nodes``: node_id, parent_id (0 at the root), name, is_search. ``items``:
+    item_key, node_id (null when the item is in no folder). Search folders
+    are not part of any path. Paths are built level by level from the root
+    ('a\\b\\'); an item in no folder gets '\\'. The loop runs on the driver
+    over tree levels, never over items.
+    """
+    n = nodes.filter(~F.coalesce("is_search", F.lit(False))).select("node_id", "parent_id", "name")
+    level = n.filter(F.coalesce("parent_id", F.lit(0)) == 0).select(
+        "node_id", F.concat("name", F.lit("\\")).alias("path"))
+    paths = level
+    for _ in range(max_depth):
+        nxt = (n.join(level.select(F.col("node_id").alias("parent_id"), F.col("path").alias("_pp")), "parent_id")
+               .select("node_id", F.concat("_pp", "name", F.lit("\\")).alias("path")))
+        if nxt.isEmpty():
+            break
+        paths = paths.unionByName(nxt)
+        level = nxt
+    return (items.join(paths, "node_id", "left")
+            .select("item_key", "node_id",
+                    F.when(F.col("node_id").isNull(), F.lit("\\")).otherwise(F.col("path")).alias("path")))

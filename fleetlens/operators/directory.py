@@ -106,3 +106,37 @@ def recovery_key_owner(objects: DataFrame) -> DataFrame:
     return keys.join(owners, "_parent", "left").select(
         "key_dn", "key_id", F.substring("key_id", 1, 8).alias("key_prefix"), "key_date",
         "computer_dn", "computer_name")
+
+
+# The six audit reports over exported findings and the columns each keeps.
+FINDING_REPORTS = {
+    "groups_in_policies": ["group_name", "group_sid", "policy_name", "policy_path"],
+    "file_shares": ["name", "remote_server_name"],
+    "vulnerable_systems": ["computer_name", "operating_system", "service_pack", "vulnerability"],
+    "foreign_members": ["group_domain", "group_name", "user_domain", "user_name"],
+    "writable_managed_groups": ["group_dn", "manager_name", "manager_type"],
+    "credential_policy_files": ["policy_id", "policy_name", "file", "user_name", "changed"],
+}
+
+
+def directory_findings(findings: DataFrame, kind: str, policies: DataFrame | None = None) -> DataFrame:
+    """One of the six audit reports over exported directory findings.
+
+    Vulnerable systems are sorted by computer name. For policy files holding
+    credentials the policy ID is the seventh '\\'-separated segment of the
+    file path, joined to the policy table (policy_id, policy_name) for its
+    name; the credential itself is never kept, only that one was found.
+    """
+    if kind not in FINDING_REPORTS:
+        raise ValueError(f"unknown report {kind!r}")
+    if kind == "credential_policy_files":
+        f = findings.withColumn("policy_id", F.split_part("file", F.lit("\\"), F.lit(7)))
+        if policies is not None:
+            f = f.join(policies.select("policy_id", "policy_name"), "policy_id", "left")
+        else:
+            f = f.withColumn("policy_name", F.lit(None).cast("string"))
+        return f.select(*FINDING_REPORTS[kind])
+    out = findings.select(*FINDING_REPORTS[kind])
+    if kind == "vulnerable_systems":
+        out = out.orderBy("computer_name", "vulnerability")
+    return out.distinct() if kind == "file_shares" else out
