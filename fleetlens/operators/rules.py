@@ -108,7 +108,7 @@ def _assign(state: DataFrame, assigned: DataFrame, props: list[Property]) -> Dat
 
 
 def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks | None = None,
-                     checkpoint_every: int = 1) -> DataFrame:
+                     checkpoint_every: int = 3) -> DataFrame:
     """Apply rule sections in priority order to each device's properties.
 
     An entry of the priority list that names a property the device has gives
@@ -136,8 +136,10 @@ def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks |
         state = _assign(state, assigned, rules.properties)
         if hooks and hooks.after:
             state = hooks.after(state, entry)
-        if checkpoint_every and (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+        if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < len(rules.priority):
+            kept = state.persist()
+            state = kept.checkpoint()
+            kept.unpersist()
     return state
 
 
