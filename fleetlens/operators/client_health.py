@@ -80,24 +80,35 @@ def services_to_start(services: DataFrame, dependencies: DataFrame, required: li
     """Required services and their transitive dependencies that are not running.
 
     ``services``: resource_id, name, state. ``dependencies``: service,
-    depends_on (the same graph on every device). The closure is built by
-    joining the frontier with the dependency table once per level until no new
+    depends_on (the same graph on every device, so the closure is bounded by
+    the service catalogue, not by the fleet). The closure is built by joining
+    the frontier with the dependency table once per level until no new
     service appears; the loop runs on the driver over levels, never over
-    devices.
+    devices, and each level is cached so the next one does not recompute the
+    chain of joins before it.
     """
     deps = dependencies.select(F.lower("service").alias("_svc"), F.lower("depends_on").alias("_dep")).distinct()
+    deps = deps.cache()
     spark = services.sparkSession
-    closure = spark.createDataFrame([(s.lower(),) for s in required], "_svc string")
+    closure = spark.createDataFrame([(s.lower(),) for s in required], "_svc string").distinct().cache()
     frontier = closure
+    levels = [closure]
     for _ in range(max_depth):
-        nxt = (frontier.join(deps, "_svc").select(F.col("_dep").alias("_svc"))
-               .join(closure, "_svc", "left_anti").distinct())
+        nxt = (frontier.join(F.broadcast(deps), "_svc").select(F.col("_dep").alias("_svc"))
+               .join(F.broadcast(closure), "_svc", "left_anti").distinct().cache())
+        levels.append(nxt)
         if nxt.isEmpty():
             break
-        closure = closure.unionByName(nxt).distinct()
+        closure = closure.unionByName(nxt).cache()
+        levels.append(closure)
         frontier = nxt
+    needed = [(r["_svc"],) for r in closure.collect()]
+    for df in levels:
+        df.unpersist()
+    deps.unpersist()
     s = services.withColumn("_svc", F.lower("name"))
-    return (s.join(F.broadcast(closure), "_svc")
+    wanted = F.broadcast(spark.createDataFrame(needed, "_svc string"))
+    return (s.join(wanted, "_svc")
             .filter(F.coalesce(F.lower("state"), F.lit("")) != "running")
             .select("resource_id", "name", "state"))
 
