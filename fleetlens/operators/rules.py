@@ -107,19 +107,35 @@ def _assign(state: DataFrame, assigned: DataFrame, props: list[Property]) -> Dat
     return scalars.unionByName(listed)
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the checkpoint folder and return a plan that
+    reads it back, so later steps that use it several times neither repeat
+    nor nest its plan."""
+    kept = df.persist()
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
 def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks | None = None,
-                     checkpoint_every: int = 3) -> DataFrame:
+                     checkpoint_every: int = 1) -> DataFrame:
     """Apply rule sections in priority order to each device's properties.
 
     An entry of the priority list that names a property the device has gives
     the sections named by that property's value(s); otherwise the entry is a
     literal section name. Each section's keys assign declared properties. Hooks run
-    before and after each entry; the before hook can skip it per device. The
-    plan is cut with ``checkpoint()`` every few entries so it stays small.
+    before and after each entry; the before hook can skip it per device.
+
+    Each entry reads the state several times (its property values, the devices
+    without one, and the merge), so an uncut plan would hold the input plan
+    about six times per entry, multiplied over entries. The input and the
+    state after every ``checkpoint_every`` entries are therefore written to
+    the checkpoint folder and read back.
     """
     state = properties.select("resource_id", "name", "value")
     if checkpoint_every:
         ensure_checkpoint_dir(state.sparkSession)
+        state = _cut(state)
     r = rules.rules.select(F.lower("section").alias("_sec"), F.col("key").alias("name"), "value",
                            F.col("line_no").alias("_order"))
     for i, entry in enumerate(rules.priority):
@@ -137,9 +153,7 @@ def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks |
         if hooks and hooks.after:
             state = hooks.after(state, entry)
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < len(rules.priority):
-            kept = state.persist()
-            state = kept.checkpoint()
-            kept.unpersist()
+            state = _cut(state)
     return state
 
 
