@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import cut_lineage
+
 TRANSFER_ACTIONS = {"transienterror": "remove", "suspended": "resume"}
 
 
@@ -84,31 +86,24 @@ def services_to_start(services: DataFrame, dependencies: DataFrame, required: li
     the service catalogue, not by the fleet). The closure is built by joining
     the frontier with the dependency table once per level until no new
     service appears; the loop runs on the driver over levels, never over
-    devices, and each level is cached so the next one does not recompute the
-    chain of joins before it.
+    devices, and each level is written to the checkpoint folder so the next
+    one does not recompute the chain of joins before it. The closure is a set
+    of service names, so broadcasting it is bounded by the catalogue.
     """
-    deps = dependencies.select(F.lower("service").alias("_svc"), F.lower("depends_on").alias("_dep")).distinct()
-    deps = deps.cache()
+    deps = cut_lineage(dependencies.select(F.lower("service").alias("_svc"),
+                                           F.lower("depends_on").alias("_dep")).distinct())
     spark = services.sparkSession
-    closure = spark.createDataFrame([(s.lower(),) for s in required], "_svc string").distinct().cache()
+    closure = cut_lineage(spark.createDataFrame([(s.lower(),) for s in required], "_svc string").distinct())
     frontier = closure
-    levels = [closure]
     for _ in range(max_depth):
-        nxt = (frontier.join(F.broadcast(deps), "_svc").select(F.col("_dep").alias("_svc"))
-               .join(F.broadcast(closure), "_svc", "left_anti").distinct().cache())
-        levels.append(nxt)
+        nxt = cut_lineage(frontier.join(F.broadcast(deps), "_svc").select(F.col("_dep").alias("_svc"))
+                          .join(F.broadcast(closure), "_svc", "left_anti").distinct())
         if nxt.isEmpty():
             break
-        closure = closure.unionByName(nxt).cache()
-        levels.append(closure)
+        closure = cut_lineage(closure.unionByName(nxt))
         frontier = nxt
-    needed = [(r["_svc"],) for r in closure.collect()]
-    for df in levels:
-        df.unpersist()
-    deps.unpersist()
     s = services.withColumn("_svc", F.lower("name"))
-    wanted = F.broadcast(spark.createDataFrame(needed, "_svc string"))
-    return (s.join(wanted, "_svc")
+    return (s.join(F.broadcast(closure), "_svc")
             .filter(F.coalesce(F.lower("state"), F.lit("")) != "running")
             .select("resource_id", "name", "state"))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import cut_lineage
+
 RULE_SCHEMA = (
     "category STRING, collection STRING, approval BOOLEAN, action STRING, purpose STRING, "
     "notification STRING")
@@ -253,15 +255,18 @@ def folder_paths(items: DataFrame, nodes: DataFrame, max_depth: int = 64) -> Dat
     item_key, node_id (null when the item is in no folder). Search folders
     are not part of any path. Paths are built level by level from the root
     ('a\\b\\'); an item in no folder gets '\\'. The loop runs on the driver
-    over tree levels, never over items.
+    over tree levels, never over items; each level is written to the
+    checkpoint folder, so the plan of the next level does not nest the ones
+    before it.
     """
-    n = nodes.filter(~F.coalesce("is_search", F.lit(False))).select("node_id", "parent_id", "name")
-    level = n.filter(F.coalesce("parent_id", F.lit(0)) == 0).select(
-        "node_id", F.concat("name", F.lit("\\")).alias("path"))
+    n = cut_lineage(nodes.filter(~F.coalesce("is_search", F.lit(False))).select("node_id", "parent_id", "name"))
+    level = cut_lineage(n.filter(F.coalesce("parent_id", F.lit(0)) == 0).select(
+        "node_id", F.concat("name", F.lit("\\")).alias("path")))
     paths = level
     for _ in range(max_depth):
-        nxt = (n.join(level.select(F.col("node_id").alias("parent_id"), F.col("path").alias("_pp")), "parent_id")
-               .select("node_id", F.concat("_pp", "name", F.lit("\\")).alias("path")))
+        nxt = cut_lineage(
+            n.join(level.select(F.col("node_id").alias("parent_id"), F.col("path").alias("_pp")), "parent_id")
+            .select("node_id", F.concat("_pp", "name", F.lit("\\")).alias("path")))
         if nxt.isEmpty():
             break
         paths = paths.unionByName(nxt)

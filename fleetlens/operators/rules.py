@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import non_blank
-from fleetlens.session import ensure_checkpoint_dir
+from fleetlens.session import cut_lineage
 
 
 def lookup_settings(properties: DataFrame, table: DataFrame, params: dict[str, str],
@@ -107,16 +107,6 @@ def _assign(state: DataFrame, assigned: DataFrame, props: list[Property]) -> Dat
     return scalars.unionByName(listed)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return a plan that
-    reads it back, so later steps that use it several times neither repeat
-    nor nest its plan."""
-    kept = df.persist()
-    out = kept.checkpoint()
-    kept.unpersist()
-    return out
-
-
 def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks | None = None,
                      checkpoint_every: int = 1) -> DataFrame:
     """Apply rule sections in priority order to each device's properties.
@@ -134,8 +124,7 @@ def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks |
     """
     state = properties.select("resource_id", "name", "value")
     if checkpoint_every:
-        ensure_checkpoint_dir(state.sparkSession)
-        state = _cut(state)
+        state = cut_lineage(state)
     r = rules.rules.select(F.lower("section").alias("_sec"), F.col("key").alias("name"), "value",
                            F.col("line_no").alias("_order"))
     for i, entry in enumerate(rules.priority):
@@ -153,7 +142,7 @@ def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks |
         if hooks and hooks.after:
             state = hooks.after(state, entry)
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < len(rules.priority):
-            state = _cut(state)
+            state = cut_lineage(state)
     return state
 
 

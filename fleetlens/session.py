@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark, "checkpoints")
     sc.setCheckpointDir(base)
     return base
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the checkpoint folder and return a plan that
+    reads it back. Loops that build on their previous step (levels of a
+    tree, entries of a priority list) call this per step, so the plan stays
+    flat and no step is recomputed; the files survive the loss of an
+    executor, unlike a cache."""
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
