@@ -81,3 +81,18 @@ def test_resolve_task_sequences(spark):
     assert got[1] == ("NEWCOMPUTER", "\\\\srv\\Deploy$\\Operating Systems\\W11\\install.wim")
     assert got[2][0] == "UPGRADE" and got[3][0] == "StateRestore" and got[4][0] == "REPLACE"
     assert got[5] == (None, None)
+
+
+def test_long_priority_list_keeps_a_flat_plan(spark):
+    props = spark.createDataFrame([(1, "Make", "Veltrix"), (2, "Make", "Orinda")], PROPS)
+    base = _rules(spark)
+
+    def plan_size(entries):
+        rules = rl.SectionRules(base.rules, entries, base.properties)
+        out = rl.resolve_settings(props, rules)
+        return out, len(out._jdf.queryExecution().optimizedPlan().toString())
+
+    short, short_size = plan_size(["Make", "Default"])
+    long_, long_size = plan_size(["Make", "Default"] * 4)
+    assert long_size < 2 * short_size
+    assert sorted(tuple(r) for r in long_.collect()) == sorted(tuple(r) for r in short.collect())
