@@ -66,13 +66,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return a plan that
-    reads it back. Loops that build on their previous step (levels of a
-    tree, entries of a priority list) call this per step, so the plan stays
-    flat and no step is recomputed; the files survive the loss of an
-    executor, unlike a cache."""
-    ensure_checkpoint_dir(df.sparkSession)
-    kept = df.persist()
-    out = kept.checkpoint()
-    kept.unpersist()
-    return out
+    """Write ``df`` as a Parquet table in a fresh folder below the shared
+    checkpoint folder and return a plan that reads it back. Loops that build
+    on their previous step (levels of a tree, entries of a priority list)
+    call this per step, so the plan stays flat and no step is recomputed;
+    the files survive the loss of an executor, unlike a cache, and the scan
+    gives the optimizer the table's real size for the next step's joins."""
+    spark = df.sparkSession
+    path = shared_dir(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
