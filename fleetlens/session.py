@@ -1,8 +1,7 @@
-"""Spark session and shared-folder settings."""
+"""Spark session, the shared folder for intermediate data, and lineage cuts."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_session_dirs: dict[str, str] = {}
+
 
 def build_session(app_name: str = "fleetlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -32,47 +33,58 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
     return b.getOrCreate()
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder below the cluster's shared checkpoint folder.
+    """A fresh path below the folder that the driver and all executors share.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local test run) is one set, below the system temporary folder.
+    The folder is the session's ``spark.checkpoint.dir``. Without that setting
+    a local session gets one below the system temporary folder; a cluster
+    session is refused, since each of its machines would write to its own disk.
+    Everything below goes when the application ends.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    return os.path.join(base, "fleetlens", *parts, uuid.uuid4().hex)
+    app = spark.sparkContext.applicationId
+    if app not in _session_dirs:
+        base = spark.conf.get(CHECKPOINT_CONF, None)
+        if not base:
+            if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+            base = tempfile.mkdtemp(prefix="fleetlens-")
+            spark.conf.set(CHECKPOINT_CONF, base)
+        own = f"{base.rstrip('/')}/fleetlens-{uuid.uuid4().hex}"
+        fs, p = _file_system(spark, own)
+        fs.mkdirs(p)
+        fs.deleteOnExit(p)
+        _session_dirs[app] = own
+    return "/".join([_session_dirs[app], *parts, uuid.uuid4().hex])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS or
     an object store), asked through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Set the context's checkpoint folder from ``spark.checkpoint.dir`` (or a
-    fresh shared folder when the session names none) and return it."""
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark, "checkpoints")
-    sc.setCheckpointDir(base)
-    return base
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in a fresh folder below the shared
-    checkpoint folder and return a plan that reads it back. Loops that build
-    on their previous step (levels of a tree, entries of a priority list)
-    call this per step, so the plan stays flat and no step is recomputed;
-    the files survive the loss of an executor, unlike a cache, and the scan
-    gives the optimizer the table's real size for the next step's joins."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and return a plan
+    that reads it back. Loops that build on their previous step (levels of a
+    tree, rounds of a graph search) call this per step, so the plan stays flat
+    and no step is recomputed; the files survive the loss of an executor,
+    unlike a cache, and the scan gives the optimizer the table's real size.
+
+    ``replaces`` is an earlier result of this function that nothing will read
+    any more; its files are deleted once the new table is written."""
     spark = df.sparkSession
     path = shared_dir(spark, "steps")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    old = getattr(replaces, "_step_path", None)
+    if old:
+        fs, p = _file_system(spark, old)
+        fs.delete(p, True)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._step_path = path
+    return out
