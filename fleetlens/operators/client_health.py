@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import cut_lineage
 
-TRANSFER_ACTIONS = {"transienterror": "remove", "suspended": "resume"}
 
 
 def stuck_transfers(jobs: DataFrame) -> DataFrame:
@@ -26,9 +25,8 @@ def stuck_transfers(jobs: DataFrame) -> DataFrame:
 
 def unwanted_packages(packages: DataFrame, fragments: DataFrame) -> DataFrame:
     """Provisioned packages whose display name contains any listed fragment
-    (case ignored). The fragment list is a short parameter table, broadcast
-    for a nested-loop semi join on ``contains``."""
-    f = F.broadcast(fragments.select(F.lower("fragment").alias("_frag")))
+    (case ignored). The fragment list is a short parameter table."""
+    f = fragments.select(F.lower("fragment").alias("_frag"))
     return packages.join(f, F.lower(packages["display_name"]).contains(f["_frag"]), "left_semi")
 
 
@@ -77,8 +75,7 @@ def folder_access(requests: DataFrame, folders: DataFrame, acl: DataFrame, membe
     return j.select("request_id", "user", "path", "rights", code.alias("result"))
 
 
-def services_to_start(services: DataFrame, dependencies: DataFrame, required: list[str],
-                      max_depth: int = 32) -> DataFrame:
+def services_to_start(services: DataFrame, dependencies: DataFrame, required: list[str]) -> DataFrame:
     """Required services and their transitive dependencies that are not running.
 
     ``services``: resource_id, name, state. ``dependencies``: service,
@@ -88,22 +85,22 @@ def services_to_start(services: DataFrame, dependencies: DataFrame, required: li
     service appears; the loop runs on the driver over levels, never over
     devices, and each level is written to the checkpoint folder so the next
     one does not recompute the chain of joins before it. The closure is a set
-    of service names, so broadcasting it is bounded by the catalogue.
+    of service names, bounded by the catalogue.
     """
     deps = cut_lineage(dependencies.select(F.lower("service").alias("_svc"),
                                            F.lower("depends_on").alias("_dep")).distinct())
     spark = services.sparkSession
     closure = cut_lineage(spark.createDataFrame([(s.lower(),) for s in required], "_svc string").distinct())
     frontier = closure
-    for _ in range(max_depth):
-        nxt = cut_lineage(frontier.join(F.broadcast(deps), "_svc").select(F.col("_dep").alias("_svc"))
-                          .join(F.broadcast(closure), "_svc", "left_anti").distinct())
+    while True:
+        nxt = cut_lineage(frontier.join(deps, "_svc").select(F.col("_dep").alias("_svc"))
+                          .join(closure, "_svc", "left_anti").distinct())
         if nxt.isEmpty():
             break
         closure = cut_lineage(closure.unionByName(nxt))
         frontier = nxt
     s = services.withColumn("_svc", F.lower("name"))
-    return (s.join(F.broadcast(closure), "_svc")
+    return (s.join(closure, "_svc")
             .filter(F.coalesce(F.lower("state"), F.lit("")) != "running")
             .select("resource_id", "name", "state"))
 

@@ -248,29 +248,27 @@ def application_key(ci_unique_id: Column) -> Column:
                        F.split_part(ci_unique_id, F.lit("/"), F.lit(2)))
 
 
-def folder_paths(items: DataFrame, nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def folder_paths(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """Console folder path of each item, walking parents up to the root.
 
     ``nodes``: node_id, parent_id (0 at the root), name, is_search. ``items``:
     item_key, node_id (null when the item is in no folder). Search folders
-    are not part of any path. Paths are built level by level from the root
-    ('a\\b\\'); an item in no folder gets '\\'. The loop runs on the driver
-    over tree levels, never over items; each level is written to the
-    checkpoint folder, so the plan of the next level does not nest the ones
-    before it.
+    are not part of any path. An item in no folder gets '\\'; one below a missing
+    folder, or in a ring of folders, gets null.
+
+    Every folder first knows the way to its parent. Each round joins that way to
+    the parent's own, which doubles it, so a tree of any depth takes a few
+    rounds; each is written to the shared folder, which keeps the plan flat.
     """
-    n = cut_lineage(nodes.filter(~F.coalesce("is_search", F.lit(False))).select("node_id", "parent_id", "name"))
-    level = cut_lineage(n.filter(F.coalesce("parent_id", F.lit(0)) == 0).select(
-        "node_id", F.concat("name", F.lit("\\")).alias("path")))
-    paths = level
-    for _ in range(max_depth):
-        nxt = cut_lineage(
-            n.join(level.select(F.col("node_id").alias("parent_id"), F.col("path").alias("_pp")), "parent_id")
-            .select("node_id", F.concat("_pp", "name", F.lit("\\")).alias("path")))
-        if nxt.isEmpty():
-            break
-        paths = paths.unionByName(nxt)
-        level = nxt
+    way = cut_lineage(nodes.filter(~F.coalesce("is_search", F.lit(False))).select(
+        "node_id", F.coalesce("parent_id", F.lit(0)).alias("up"), F.concat("name", F.lit("\\")).alias("path")))
+    longest, reach = way.count(), 1
+    while reach <= longest and not way.filter("up != 0").isEmpty():
+        above = way.select(F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        way = cut_lineage(way.filter("up = 0").unionByName(way.filter("up != 0").join(above, "up").select(
+            "node_id", F.col("_up").alias("up"), F.concat("_path", "path").alias("path"))), replaces=way)
+        reach *= 2
+    paths = way.filter("up = 0").select("node_id", "path")
     return (items.join(paths, "node_id", "left")
             .select("item_key", "node_id",
                     F.when(F.col("node_id").isNull(), F.lit("\\")).otherwise(F.col("path")).alias("path")))

@@ -301,12 +301,18 @@ def os_columns() -> list[Column]:
     parts = F.split("os.version", r"\.")
     major = F.get(parts, 0).try_cast("int")
     minor = F.get(parts, 1).try_cast("int")
+    build = F.trim("os.build_number").try_cast("int")
     by_build = _lookup(OS_BUILDS, F.trim("os.build_number"))
     family = (
         F.when(winpe, "WinPE")
         .when(by_build.isNotNull(), by_build)
         .when((major == 6) & (minor == 1), F.when(server, "2008R2").otherwise("Win7Client"))
         .when((major == 6) & (minor == 0), F.when(server, "2008").otherwise("Vista"))
+        .when((major == 6) & (minor == 2), F.when(server, "2012").otherwise("Win8Client"))
+        .when((major == 6) & (minor == 3), F.when(server, "2012R2").otherwise("Win8.1Client"))
+        .when((major == 10) & server, F.when(build >= 26100, "2025").when(build >= 20348, "2022")
+              .when(build >= 17763, "2019").otherwise("2016"))
+        .when(major == 10, F.when(build >= 22000, "Win11Client").otherwise("Win10Client"))
         .otherwise("Other")
     )
     suite = F.col("os.product_suite")
@@ -324,7 +330,7 @@ def classify_os(inventory: DataFrame) -> DataFrame:
     """OS family, server flag, edition and high-end flag per device.
 
     The family comes from the build number for the oldest systems, else from
-    version 6.0 or 6.1 and the server flag, else 'Other'; WinPE overrides.
+    version, the server flag and, from version 10, the build; else 'Other'. WinPE overrides.
     The edition comes from the SKU code, or before version 6 from the first
     product-suite bit that is set. The high-end flag marks the editions with
     BitLocker and several language packs, and every server edition.

@@ -94,6 +94,13 @@ def read_av_exclusions(docs: DataFrame) -> DataFrame:
         (_yes(F.col("s._Disabled")) | _yes(F.col("k._Disabled")) | _yes(F.col("v._Disabled"))).alias("disabled"))
 
 
+def xml_value(raw: Column) -> Column:
+    """An attribute's value as written in XML, with its character entities decoded."""
+    for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("amp", "&")):
+        raw = F.replace(raw, F.lit(f"&{name};"), F.lit(sign))
+    return raw
+
+
 def read_mitigation_policies(docs: DataFrame) -> DataFrame:
     """Exploit-mitigation policies flattened to (executable, mitigation,
     attribute, value). The elements and attributes differ by executable, so
@@ -102,14 +109,14 @@ def read_mitigation_policies(docs: DataFrame) -> DataFrame:
     apps = docs.select("path", F.posexplode(F.regexp_extract_all(
         "text", F.lit(r'(?s)<AppConfig\s+Executable="[^"]*"\s*>.*?</AppConfig>'), 0)).alias("_app", "_block"))
     elems = apps.select(
-        "path", F.regexp_extract("_block", r'Executable="([^"]*)"', 1).alias("executable"),
+        "path", xml_value(F.regexp_extract("_block", r'Executable="([^"]*)"', 1)).alias("executable"),
         F.explode(F.regexp_extract_all("_block", F.lit(r"<(\w+)(\s[^<>]*?)?/?>"), 0)).alias("_el"))
     elems = elems.filter(~F.col("_el").startswith("<AppConfig")).select(
         "path", "executable", F.regexp_extract("_el", r"^<(\w+)", 1).alias("mitigation"),
         F.explode(F.regexp_extract_all("_el", F.lit(r'\w+="[^"]*"'), 0)).alias("_attr"))
     return elems.select(
         "executable", "mitigation", F.regexp_extract("_attr", r'^(\w+)=', 1).alias("attribute"),
-        F.regexp_extract("_attr", r'="([^"]*)"$', 1).alias("value"))
+        xml_value(F.regexp_extract("_attr", r'="([^"]*)"$', 1)).alias("value"))
 
 
 PROFILE_SCHEMA = (

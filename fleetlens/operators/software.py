@@ -166,9 +166,12 @@ def user_only_chrome(file_hits: DataFrame, programs: DataFrame) -> DataFrame:
     This is SQL ``NOT IN``: a null in the set empties the result, which a plain
     anti join would not do.
     """
+    machine_wide = machine_chrome_devices(programs)
+    unknown = machine_wide.filter(F.col("resource_id").isNull()).limit(1).select(F.lit(True).alias("_unknown"))
     return (
         file_hits.filter(F.col("browser") == "Chrome")
-        .filter(~F.col("resource_id").isin(machine_chrome_devices(programs)))
+        .join(machine_wide.distinct(), "resource_id", "left_anti")
+        .join(unknown, F.col("_unknown"), "left_anti")
         .distinct()
     )
 
