@@ -11,7 +11,7 @@ from fleetlens.llm.simhash import fingerprint
 
 #: Training takes at most so many documents of each class, none longer than MAX_CHARS.
 PER_CLASS = 2500
-MAX_CHARS = 20_000
+MAX_CHARS = 10_000
 #: Texts whose fingerprints differ in so many bits or fewer are copies; one is enough.
 COPY_BITS = 6
 

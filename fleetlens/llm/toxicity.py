@@ -85,6 +85,20 @@ def split_words(texts: list[str]) -> Words:
     return Words(letter, np.repeat(np.arange(len(first)), np.diff(first, append=len(word))), first, text[kept[first]])
 
 
+def split_many(texts: list[str]) -> Words:
+    """The words of many texts, taken in parts so that only the letters are held for all."""
+    parts, part, size, before = [], [], 0, 0
+    for i, text in enumerate(texts):
+        part.append(text)
+        size += len(text)
+        if size >= BATCH_CHARS or i == len(texts) - 1:
+            w = split_words(part)
+            parts.append((w.letter, np.diff(w.first, append=len(w.letter)).astype(np.int32), (w.of + before).astype(np.int32)))
+            before, part, size = i + 1, [], 0
+    letter, length, of = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int32),) * 3
+    return Words(letter, np.repeat(np.arange(len(length), dtype=np.int32), length), np.cumsum(length) - length, of)
+
+
 def triples(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """By gap: the places where a triple within a word starts, its number and weight."""
     c = words.letter.astype(np.int32)
@@ -127,21 +141,43 @@ class ToxicityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def _telling(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """The log of how much more often toxic texts hold a word's most telling four letters,
-    of which they hold some in a fair share of all."""
+def _in_parts(words: Words) -> Iterator[Words]:
+    """The same words in parts of whole texts, each of about BATCH_CHARS letters."""
+    ends = np.flatnonzero(np.diff(words.of, append=-1)) + 1
+    done, letters = 0, np.append(words.first, len(words.letter))
+    for end in ends:
+        if letters[end] - letters[done] >= BATCH_CHARS or end == ends[-1]:
+            a, b = letters[done], letters[end]
+            yield Words(words.letter[a:b], words.word[a:b] - done, words.first[done:end] - a, words.of[done:end])
+            done = end
+
+
+def _fours(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where four letters in a row stand within a word, and their number."""
     c = words.letter.astype(np.int64)
     n = max(0, len(c) - 3)
     at = np.flatnonzero(words.word[:n] == words.word[3:][:n])
-    number = c[at] << 15 | c[at + 1] << 10 | c[at + 2] << 5 | c[at + 3]
-    seen = np.unique(number << 32 | words.of[words.word[at]])
-    of = toxic[seen & 0xFFFFFFFF]
-    yes, no = (np.bincount(seen[of == k] >> 32, minlength=1 << 20) for k in (1, 0))
-    odds = np.log((yes + 0.5) / (toxic.sum() + 1)) - np.log((no + 0.5) / ((1 - toxic).sum() + 1))
-    odds = np.where(yes >= TELLING_SHARE * toxic.sum(), odds, np.minimum(odds, np.log(TELLING_RATIO) - 1e-3))
-    best = np.full(len(words.first), -9.0)
-    np.maximum.at(best, words.word[at], odds[number])
-    return best
+    return at, c[at] << 15 | c[at + 1] << 10 | c[at + 2] << 5 | c[at + 3]
+
+
+def _telling(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """The log of how much more often toxic texts hold a word's most telling four letters,
+    of which they hold some in a fair share of all."""
+    held = np.zeros((2, 1 << 20))
+    for part in _in_parts(words):
+        at, number = _fours(part)
+        seen = np.unique(number << 32 | part.of[part.word[at]].astype(np.int64))
+        of = toxic[seen & 0xFFFFFFFF]
+        for k in (0, 1):
+            held[k] += np.bincount(seen[of == k] >> 32, minlength=1 << 20)
+    odds = np.log((held[1] + 0.5) / (toxic.sum() + 1)) - np.log((held[0] + 0.5) / ((1 - toxic).sum() + 1))
+    odds = np.where(held[1] >= TELLING_SHARE * toxic.sum(), odds, np.minimum(odds, np.log(TELLING_RATIO) - 1e-3))
+    out = []
+    for part in _in_parts(words):
+        at, number = _fours(part)
+        out.append(np.full(len(part.first), -9.0))
+        np.maximum.at(out[-1], part.word[at], odds[number])
+    return np.concatenate(out)
 
 
 def _worst(words: Words, value: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -159,38 +195,35 @@ def _subset(words: Words, chosen: np.ndarray) -> Words:
     return Words(words.letter[at], np.repeat(np.arange(len(chosen)), size), first, words.of[chosen])
 
 
-def _projected(words: Words, columns: np.ndarray) -> np.ndarray:
-    """Products of words, as unit vectors over all triples, with the given columns."""
+def _projected(words: Words, columns: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Products of words, as unit vectors over all triples, with ``columns``; ``column``
+    says which one belongs to a triple, the last being empty."""
     out, norm = np.zeros((len(words.first), columns.shape[1]), np.float32), np.zeros(len(words.first), np.float32)
     for at, number, weight in triples(words):
         if len(at):
             word = words.word[at]
             first = np.flatnonzero(np.diff(word, prepend=-1))
-            out[word[first]] += weight * np.add.reduceat(columns[number], first, axis=0)
+            out[word[first]] += weight * np.add.reduceat(columns[column[number]], first, axis=0)
             norm[word[first]] += weight * weight * np.diff(first, append=len(word))
     return out / np.sqrt(np.maximum(norm, 1))[:, None]
 
 
-def _features(words: Words) -> np.ndarray:
-    """Unit vectors of words over all triples, for a few words only."""
-    out = np.zeros((len(words.first), 1 << 15), np.float32)
-    for at, number, weight in triples(words):
-        np.add.at(out, (words.word[at], number), weight)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)
-
-
 def _fit_machine(words: Words, bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
     """Squared-hinge machine on Nyström features: a weight for each triple, and the bias."""
     rng = np.random.default_rng(0)
-    marks = np.concatenate([rng.permutation(bad)[:LANDMARKS // 2], rng.permutation(good)[:LANDMARKS // 2]])
-    marks = _features(_subset(words, marks))
+    marks = _subset(words, np.concatenate([rng.permutation(bad)[:LANDMARKS // 2], rng.permutation(good)[:LANDMARKS // 2]]))
+    used = np.unique(np.concatenate([number for _, number, _ in triples(marks)]))
+    column = np.full(1 << 15, len(used))
+    column[used] = np.arange(len(used))
+    units = np.vstack([np.eye(len(used), dtype=np.float32), np.zeros((1, len(used)), np.float32)])
+    marks = np.concatenate([_projected(_subset(marks, np.arange(i, min(i + 64, len(marks.first)))), units, column)
+                            for i in range(0, len(marks.first), 64)])
     value, vector = np.linalg.eigh(marks @ marks.T)
-    root = vector / np.sqrt(np.maximum(value, 1e-2))
-    basis = root.T @ marks
+    basis = (vector / np.sqrt(np.maximum(value, 1e-2))).T @ marks
+    columns = np.vstack([basis.T, np.zeros((1, len(basis)), np.float32)])
     chosen = np.concatenate([bad, good])
-    columns = np.ascontiguousarray(basis.T)
-    x = np.concatenate([_projected(_subset(words, chosen[i:i + 500]), columns) for i in range(0, len(chosen), 500)])
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.concatenate([_projected(_subset(words, chosen[i:i + 500]), columns, column) for i in range(0, len(chosen), 500)])
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = np.repeat([1.0, -1.0], [len(bad), len(good)])
     cost = np.where(y > 0, len(y) / 2 / len(bad), len(y) / 2 / len(good))
     w = np.zeros(x.shape[1])
@@ -198,7 +231,9 @@ def _fit_machine(words: Words, bad: np.ndarray, good: np.ndarray) -> tuple[np.nd
         on = y * (x @ w) < 1
         a = x[on] * cost[on, None]
         w = np.linalg.solve(a.T @ x[on] + 0.03 * np.eye(len(w)), a.T @ y[on])
-    return (w[:-1] @ basis).astype(np.float32), float(w[-1])
+    weights = np.zeros(1 << 15, np.float32)
+    weights[used] = w[:-1] @ basis
+    return weights, float(w[-1])
 
 
 def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
@@ -208,7 +243,7 @@ def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     give their worst words as counterparts.
     Without texts of both kinds every text scores 0."""
     toxic = sample["label"].to_numpy(np.int64)
-    words = split_words(list(sample["text"]))
+    words = split_many(list(sample["text"]))
     if not 0 < toxic[np.unique(words.of)].sum() < len(np.unique(words.of)):
         return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 1.0, 1e3)
     value, bad_texts, good_texts = _telling(words, toxic), np.flatnonzero(toxic), np.flatnonzero(1 - toxic)
@@ -221,7 +256,7 @@ def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
         bad = np.unique(np.concatenate([telling, _worst(words, value, bad_texts)]))
         weights, bias = _fit_machine(words, bad, some)
         model = ToxicityModel(weights, bias, 1.0, 0.0)
-        value = model.margins(words)
+        value = np.concatenate([model.margins(part) for part in _in_parts(words)])
     worst = _worst(words, value, np.arange(len(toxic)))
     margin, is_bad = value[worst], toxic[words.of[worst]]
     cuts = np.unique(margin)
