@@ -101,7 +101,7 @@ def decode(frame: bytes, only: int | None = None) -> np.ndarray:
         state = f_of[symbol] * (state >> np.uint64(SCALE)) + slot - c_of[symbol]
         need = state < LOW
         nth = np.cumsum(need, axis=1)
-        state = np.where(need, state << np.uint64(32) | words[np.where(need, place[:, None] + nth - 1, -1)], state)
+        state = np.where(need, state << np.uint64(32) | words[np.minimum(place[:, None] + nth - 1, len(words) - 1)], state)
         place = place + nth[:, -1]
     ids = []
     for row, b in zip(out, chosen):
