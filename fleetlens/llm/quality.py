@@ -24,6 +24,8 @@ FILTERS = 24
 SPAN, BITS = 3, 16
 BATCH_CHUNKS = 1024
 TRAINING_CHUNKS = 4
+#: A small sample is gone through more often, for so many steps at least.
+LEAST_STEPS = 400
 
 
 def cut_chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +87,7 @@ def train_quality(sample: pd.DataFrame, epochs: int = 12, rate: float = 0.01) ->
     weight = np.where(good == 1, 0.5 / max(1, good.sum()), 0.5 / max(1, (1 - good).sum())).astype(np.float32) * len(good)
     params = [model.filters, model.offset, model.vote, model.bias]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
+    epochs = max(epochs, -(-LEAST_STEPS // max(1, len(good) // 128)))
     for epoch in range(epochs):
         for part in np.array_split(rng.permutation(len(good)), max(1, len(good) // 128)):
             bits = _bits(chunks[part])

@@ -155,7 +155,7 @@ def test_range_coder_round_trips_and_sees_damage():
         assert (range_coder.decode(frame) == ids).all()
     assert (range_coder.decode(frame, only=1) == ids[65536:131072]).all()
     with pytest.raises(ValueError):
-        range_coder.decode(frame[:-400] + bytes(400))
+        range_coder.decode(frame[:len(frame) // 2] + bytes(40) + frame[len(frame) // 2 + 40:])
 
 
 def test_archives_of_both_versions(spark, scratch):
