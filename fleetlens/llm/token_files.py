@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,11 +25,15 @@ from fleetlens.session import cut_lineage
 
 END_ID = 2
 RECORD_TOKENS = 1_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
+_WHITE = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 #: Where cutting around spaces and line feeds could part what the tokenizer keeps together:
 #: longer runs of white space, those at the end, and names of special tokens.
-_UNSAFE = re.compile(r"\s[ \n]\s|\s[ \n]\Z|<\||\0")
+_UNSAFE = rf"{_WHITE}[ \n]{_WHITE}|{_WHITE}[ \n]\z|<\||\x00"
+#: New words of this form are encoded in rows of WORD_ROW: the tokenizer parts them at each space.
+_SPACED = re.compile(r" \S+")
+WORD_ROW = 1000
 _encoders: dict[str, Encoder] = {}
 
 
@@ -40,28 +45,50 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        # Byte-level vocabularies write a space as this letter.
+        self.spaced[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         known = self.known
         stem = {w: w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words}
-        new = list({s for s in stem.values() if s not in known} | {s for s in ".," if s not in known})
-        known.update(zip(new, self._ids(new)))
+        new = {*stem.values(), ".", ","}.difference(known)
+        spaced = list(filter(_SPACED.fullmatch, new))
+        other = list(new.difference(spaced))
+        known.update(zip(other, self._ids(other)))
+        rows = b"".join(self._ids(["".join(spaced[i:i + WORD_ROW]) for i in range(0, len(spaced), WORD_ROW)]))
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(rows, "<u4")]) * 4).tolist()
+        known.update(zip(spaced, (rows[a:b] for a, b in zip(starts, [*starts[1:], len(rows)])), strict=True))
         known.update({w: known[s] + known[w[-1]] for w, s in stem.items() if w != s})
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The IDs of each text."""
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The IDs of each text; a null text has none."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        cut = [None if _UNSAFE.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        known = self.known
-        self._learn({w for words in cut if words for w in words if w not in known})
-        whole = iter(self._ids([t for t, words in zip(texts, cut) if words is None]))
-        return [np.frombuffer(next(whole) if words is None else b"".join(map(known.__getitem__, words)), "<u4")
-                for words in cut]
+        texts = pc.fill_null(texts, "")
+        unsafe = pc.match_substring_regex(texts, _UNSAFE)
+        cut = pc.replace_substring(pc.if_else(unsafe, "", texts), " ", "\0 ")
+        cut = pc.split_pattern(pc.replace_substring(cut, "\n", "\0\n\0"), "\0")
+        words = cut.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self._learn([w for w in different if w not in self.known])
+        # The different words' IDs in a row, from which each word of the texts takes its own.
+        ids = [self.known[w] for w in different]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start, word = np.cumsum(size) - size, words.indices.to_numpy()
+        ends = np.cumsum(size[word])
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[word] - ends + size[word], size[word])
+        found = np.frombuffer(b"".join(ids), "<u4")[places]
+        last = np.cumsum(pc.list_value_length(cut).to_numpy())
+        out = np.split(found, np.append(0, ends)[last[:-1]])
+        for at, ids in zip(np.flatnonzero(unsafe), self._ids(texts.filter(unsafe).to_pylist())):
+            out[at] = np.frombuffer(ids, "<u4")
+        return out
 
 
 def _encoder(definition: str) -> Encoder:
@@ -101,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     doc_ids.append(doc_id)
                     tokens.append(np.concatenate([ids, end]))
                     size += len(tokens[-1])
