@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import non_blank
@@ -21,32 +21,37 @@ from fleetlens.session import cut_lineage
 
 
 def lookup_settings(properties: DataFrame, table: DataFrame, params: dict[str, str],
-                    combine: str = "AND") -> DataFrame:
+                    combine: str = "AND", order: tuple[str, ...] = ()) -> DataFrame:
     """Rows of a settings table that match each device.
 
-    ``params`` maps a device property to a table column. A scalar property
-    matches by '=', a list property (several values) by 'IN'; values compare
-    without case. Blank properties are skipped; with AND every non-blank
-    parameter must match, with OR any one; a device with all parameters blank
-    matches nothing. Returns the device's resource_id with the table's
-    columns.
+    ``params`` maps a device property to a table column; several properties may
+    name the same column. A scalar property matches by '=', a list property
+    (several values) by 'IN'; values compare without case. Blank properties are
+    skipped; with AND every non-blank parameter must match, with OR any one; a
+    device with all parameters blank matches nothing. Returns the device's
+    resource_id with the table's columns and, if ``order`` names columns of the
+    table, each row's ``position`` among the device's rows in that order.
     """
     if combine.upper() not in ("AND", "OR"):
         raise ValueError("combine is AND or OR")
     pmap = F.create_map(*[F.lit(x) for k, v in params.items() for x in (k.lower(), v.lower())])
     dev = (properties.filter(non_blank(F.col("value")))
-           .withColumn("_col", F.try_element_at(pmap, F.lower("name")))
-           .filter(F.col("_col").isNotNull())
-           .select("resource_id", "_col", F.lower(F.trim("value")).alias("_val")))
-    need = dev.groupBy("resource_id").agg(F.count_distinct("_col").alias("_need"))
-    t = table.withColumn("_row", F.monotonically_increasing_id())
-    cells = t.select("_row", F.explode(F.map_from_arrays(
-        F.array(*[F.lit(c.lower()) for c in params.values()]),
-        F.array(*[F.lower(F.trim(F.col(c).cast("string"))) for c in params.values()]))).alias("_col", "_val"))
+           .select("resource_id", F.lower("name").alias("_name"), F.lower(F.trim("value")).alias("_val"))
+           .withColumn("_col", F.try_element_at(pmap, F.col("_name"))).filter(F.col("_col").isNotNull()))
+    need = dev.groupBy("resource_id").agg(F.count_distinct("_name").alias("_need"))
+    # A row is known by its content, which both reads of the table agree on.
+    t = table.withColumn("_row", F.sha2(F.to_json(F.struct(*table.columns)), 256))
+    columns = sorted({c.lower() for c in params.values()})
+    cells = t.select("_row", F.explode(F.create_map(*[
+        x for c in columns for x in (F.lit(c), F.lower(F.trim(F.col(c).cast("string"))))])).alias("_col", "_val")).distinct()
     hits = (dev.join(cells, ["_col", "_val"]).groupBy("resource_id", "_row")
-            .agg(F.count_distinct("_col").alias("_hit")).join(need, "resource_id"))
+            .agg(F.count_distinct("_name").alias("_hit")).join(need, "resource_id"))
     ok = (F.col("_hit") == F.col("_need")) if combine.upper() == "AND" else (F.col("_hit") >= 1)
-    return hits.filter(ok).join(t, "_row").select("resource_id", *table.columns)
+    found = hits.filter(ok).join(t, "_row")
+    if not order:
+        return found.select("resource_id", *table.columns)
+    place = F.row_number().over(Window.partitionBy("resource_id").orderBy(*order, "_row"))
+    return found.select("resource_id", *table.columns, place.alias("position"))
 
 
 @dataclass

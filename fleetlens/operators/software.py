@@ -213,7 +213,8 @@ def version_audit(files: DataFrame, minimums: dict[str, str] | None = None) -> D
     """Check executable versions against minimums.
 
     Only as many parts as the shorter of version and minimum has are compared,
-    as integers, so '5.1' passes against '5.1.9'.
+    as integers, so '5.1' passes against '5.1.9'. A part that is no integer is
+    lower than any, so '11.beta' fails against '11.0' and '12.beta' passes.
     """
     minimums = BROWSER_MINIMUMS if minimums is None else minimums
     min_map = F.create_map(*[F.lit(x) for kv in minimums.items() for x in kv])

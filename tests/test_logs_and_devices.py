@@ -10,6 +10,7 @@ import brute
 from compare import assert_same
 from conftest import data_root
 from fleetlens.operators import logs as lg
+from fleetlens.operators import software
 from fleetlens.plans import devices, logs, reports
 
 FOLDERS = ["sf0.01", "odd"]
@@ -107,12 +108,14 @@ def test_version_audit(spark, folder):
         have, need = _parts(v), _parts(m)
         n = min(len(have), len(need))
         a, b = have[:n], need[:n]
-        if None in a:
-            passes = None
-        else:
-            passes = a >= b
+        passes = [-1 if x is None else x for x in a] >= b
         want.append((*key, v.split(".")[0], have[:4], m, passes))
     got = [r for r in reports.version_audit(spark, d).collect()]
-    if any(w[-1] is None and w[3] is not None for w in want):
-        pytest.skip("non-integer version parts present; ordering of null parts is Spark's")
     assert_same(got, want, "version_audit")
+
+
+def test_version_parts_that_are_no_integers_are_lowest(spark):
+    files = spark.createDataFrame([(1, "p", "app.exe", v) for v in ("11.beta", "12.beta", "11", "11.0", "x", None)],
+                                  "resource_id long, file_path string, file_name string, file_version string")
+    got = {r.file_version: r.passes for r in software.version_audit(files, {"app.exe": "11.0"}).collect()}
+    assert got == {"11.beta": False, "12.beta": True, "11": True, "11.0": True, "x": False, None: None}

@@ -62,6 +62,21 @@ def test_driver_selection_summarises_its_parts(spark, tables_dir):
         assert summary[r.resource_id].content_ids == r.c
     n_inv = Tables(spark, tables_dir).device_inventory.select("resource_id").distinct().count()
     assert len(summary) == n_inv
+    assert sum(r.selected for r in summary.values()) == sum(len(r.ids) for r in selected)
+    candidates = drivers.match_drivers(spark, tables_dir).count()
+    assert sum(r.candidates for r in summary.values()) == candidates
+
+
+def test_written_driver_selection_logs_every_device(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "drivers")
+    drivers.write_driver_selection(spark, tables_dir, out)
+    assert_same(spark.read.parquet(f"{out}/selected").collect(), drivers.outdated_drivers(spark, tables_dir).collect(), "selected")
+    assert_same(spark.read.parquet(f"{out}/content").collect(), drivers.driver_content(spark, tables_dir).collect(), "content")
+    lines = [r.value for r in spark.read.text(f"{out}/log").collect()]
+    counts = {r.resource_id: r.selected for r in drivers.driver_selection(spark, tables_dir).collect()}
+    assert len(lines) == len(counts)
+    for device, n in counts.items():
+        assert any(f"device {device}: {n} drivers selected" in line for line in lines)
 
 
 @pytest.mark.parametrize("job", [reports.task_failure_counts, reports.software_install_counts,

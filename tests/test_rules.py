@@ -22,6 +22,17 @@ def test_lookup_settings_and_or(spark):
     assert got_or == [(1, "A"), (1, "B"), (2, "A"), (2, "B"), (4, "C")]
 
 
+def test_lookup_settings_with_two_properties_for_one_column_and_an_order(spark):
+    props = spark.createDataFrame([(1, "Site", "Oslo"), (1, "Office", "oslo"), (2, "Site", "Oslo"), (2, "Office", "Bonn")], PROPS)
+    table = spark.createDataFrame([("Oslo", 2, "late"), ("Oslo", 1, "early"), ("Bonn", 3, "other"), ("Oslo", 1, "early")],
+                                  "place string, step int, setting string")
+    look = lambda how: sorted((r.resource_id, r.position, r.setting) for r in rl.lookup_settings(
+        props, table, {"Site": "place", "Office": "place"}, how, order=("step",)).collect())
+    one = [(1, 1, "early"), (1, 2, "early"), (1, 3, "late")]
+    assert look("AND") == one
+    assert look("OR") == one + [(2, 1, "early"), (2, 2, "early"), (2, 3, "late"), (2, 4, "other")]
+
+
 RULES = """[Settings]
 Priority=Make, Default
 Properties=MyCustom
