@@ -77,12 +77,18 @@ def test_classify_os(spark):
         (4, {"os": _os(build_number="19045", version="10.0.19045", sku=101)}),
         (5, {"os": _os(build_number="19045", version="10.0.19045", sku=48, is_winpe=True)}),
         (6, {"os": _os(build_number="6002", version="6.0.6002", sku=2)}),
+        (7, {"os": _os(build_number="22631", version="10.0.22631", sku=4)}),
+        (8, {"os": _os(build_number="20348", version="10.0.20348", sku=7, product_type="3")}),
+        (9, {"os": _os(build_number="1", version="4.0.1", sku=101)}),
     ])
     got = {r.resource_id: tuple(r)[1:] for r in dv.classify_os(inv).collect()}
     assert got[1] == ("XP", False, "HOME", False)
     assert got[2] == ("Win7Client", False, "ENTERPRISE", True)
     assert got[3] == ("2008R2", True, "SERVERSTANDARD", True)
-    assert got[4] == ("Other", False, None, False)
+    assert got[4] == ("Win10Client", False, None, False)
+    assert got[7] == ("Win11Client", False, "ENTERPRISE", True)
+    assert got[8] == ("2022", True, "SERVERSTANDARD", True)
+    assert got[9] == ("Other", False, None, False)
     assert got[5][:2] == ("WinPE", False)
     assert got[6] == ("Vista", False, "HOMEBASIC", False)
 
