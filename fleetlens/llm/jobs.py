@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.decontamination import find_contamination
+from fleetlens.llm.dimension_scan import nearest_vectors
 from fleetlens.llm.metric_search import search_similar
 from fleetlens.llm.mixing import mixed_sizes
 from fleetlens.llm.personal_data import find_personal_data
@@ -17,10 +18,13 @@ from fleetlens.llm.quality import quality_by_document
 from fleetlens.llm.rows import read
 from fleetlens.llm.simhash import group_near_duplicates
 from fleetlens.llm.token_files import read_token_files, write_token_files
+from fleetlens.llm.token_alignment import alignment_report
 from fleetlens.llm.toxicity import toxicity_by_document
+from fleetlens.llm.vector_codes import vector_codes
 from fleetlens.session import shared_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +91,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     return quality_by_document(read(spark, tables_dir, "documents", "doc_id", "text"),
                                read(spark, tables_dir, "labels", "doc_id", "quality"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE), "rb") as file:
+        model = file.read()
+    return alignment_report(read(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_definition(folder), model)
+
+
+def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors closest in direction to every fiftieth one."""
+    return nearest_vectors(read(spark, tables_dir, "embeddings", "vec_id", "embedding"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of four codebook entries."""
+    return vector_codes(read(spark, tables_dir, "embeddings", "vec_id", "label", "embedding"))
