@@ -25,10 +25,10 @@ from tokenizers import Tokenizer
 from fleetlens.session import cut_lineage
 
 #: Texts are aligned in batches of about so many bytes.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 #: A document with more tokens than this takes several places in the pointer vectors.
 LANE_TOKENS = 512
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 WORD_ROW = 1000
 #: A link is stored as A's id times this plus B's id.
 B_IDS = 1 << 20
@@ -67,7 +67,7 @@ class TokenizerPair:
                         else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
         self.size_a, self.size_b = (np.array([len(t) for t in x], np.int64) for x in (self.bytes_a, self.bytes_b))
-        self.known: dict[str, tuple[bytes, bytes, bool]] = {}
+        self._forget()
         ids_a, ids_b = range(len(self.bytes_a)), range(len(pieces))
         # What stands for each token in the text of groups: its id and what separates it from the next one.
         self.written = pa.array([f"{i}{end}" for ids, ends in ((ids_a, ",|"), (ids_b, ",;")) for end in ends for i in ids])
@@ -80,47 +80,64 @@ class TokenizerPair:
         return [(a.ids, [self.space] if t == " " else b if t[0] == " " else b[1:])
                 for t, a, b in zip(texts, found_a, found_b)]
 
+    def _forget(self) -> None:
+        """Of each word its number; by number whether the tokens spell it; and for A and B the
+        ids of all words in a row and where each word's begin."""
+        self.number = {"": 0}
+        self.spelt = np.ones(1, bool)
+        self.ids = [np.zeros(0, np.int32)] * 2
+        self.starts = [np.zeros(2, np.int64)] * 2
+
+    def _remember(self, words: list[str], spelt: bool, ids: tuple[list[int], list[int]]) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.spelt = np.append(self.spelt, np.full(len(words), spelt))
+        ends = np.cumsum([len(w.encode()) for w in words])
+        for side, size in enumerate((self.size_a, self.size_b)):
+            new = np.array(ids[side], np.int32)
+            stops = np.searchsorted(np.cumsum(size[new]), ends, side="right") if spelt else np.zeros(len(words), np.int64)
+            self.starts[side] = np.append(self.starts[side], len(self.ids[side]) + stops)
+            self.ids[side] = np.append(self.ids[side], new)
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words, a thousand at a time in a row where that makes no difference."""
         # The model reads U+2581 as a space, so its tokens hold other bytes than the text.
-        self.known.update((w, (b"", b"", False)) for w in words if "▁" in w)
+        other = [w for w in words if "▁" in w]
+        if other:
+            self._remember(other, False, ([], []))
         words = [w for w in words if "▁" not in w]
-        single = [w for w in words if w[-1].isspace()]
         joined = [w for w in words if not w[-1].isspace()]
-        rows = [[w] for w in single] + [joined[i:i + WORD_ROW] for i in range(0, len(joined), WORD_ROW)]
-        for row, ids in zip(rows, self._encode(["".join(r) for r in rows])):
-            ends = np.cumsum([len(w.encode()) for w in row])
-            parts = []
-            for x, sizes in zip(ids, (self.size_a, self.size_b)):
-                x = np.array(x, np.int32)
-                parts.append(np.split(x, np.searchsorted(np.cumsum(sizes[x]), ends[:-1], side="right")))
-            for word, a, b in zip(row, *parts):
-                text = word.encode()
-                same = (b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b]))
-                self.known[word] = (a.tobytes(), b.tobytes(), same)
-
-    def words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, list[tuple[bytes, bytes, bool]]]:
-        """The texts cut into words: how many each text has, each word's place in the list of
-        different words, and what is known of these. A null or empty text has none."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        rows = [[w] for w in words if w[-1].isspace()] + [joined[i:i + WORD_ROW] for i in range(0, len(joined), WORD_ROW)]
+        while rows:
+            apart = []
+            for row, (a, b) in zip(rows, self._encode(["".join(r) for r in rows])):
+                same = b"".join([self.bytes_a[i] for i in a]) == "".join(row).encode() == b"".join([self.bytes_b[i] for i in b])
+                if same or len(row) == 1:
+                    self._remember(row, same, (a, b) if same else ([], []))
+                else:
+                    apart += [[w] for w in row]
+            rows = apart
+
+    def words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts cut into words: how many each text has, and the words' numbers in turn. A
+        null or empty text has one empty word."""
+        if len(self.number) > CACHED_WORDS:
+            self._forget()
         texts = pc.fill_null(texts, "")
         mark = next(c for c in map(chr, range(0xE000, 0xF900)) if not pc.any(pc.match_substring(texts, c)).as_py())
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         cut = pc.split_pattern(pc.replace_substring_regex(spaced, _GAP, rf"\1{mark}\2"), mark)
         coded = cut.flatten().dictionary_encode()
         different = coded.dictionary.to_pylist()
-        self.known[""] = (b"", b"", True)
-        self._learn([w for w in different if w not in self.known])
-        return pc.list_value_length(cut).to_numpy(), coded.indices.to_numpy(), [self.known[w] for w in different]
-
+        self._learn([w for w in different if w not in self.number])
+        numbers = np.fromiter(map(self.number.__getitem__, different), np.int64, len(different))
+        return pc.list_value_length(cut).to_numpy(), numbers[coded.indices.to_numpy()]
 
-def _spread(parts: list[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each word in turn, and how many ids each word has."""
-    size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-    start, count = np.cumsum(size) - size, size[words]
-    places = np.arange(count.sum()) + np.repeat(start[words] - np.cumsum(count) + count, count)
-    return np.frombuffer(b"".join(parts), np.int32)[places], count
+    def tokens(self, side: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A's (0) or B's (1) ids of the words in turn, and how many each word has."""
+        start = self.starts[side][words]
+        count = self.starts[side][words + 1] - start
+        places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+        return self.ids[side][places], count
 
 
 def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray,
@@ -143,15 +160,14 @@ def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarra
 
 def align(pair: TokenizerPair, texts: pa.StringArray) -> pa.RecordBatch:
     """n_a, n_b, n_groups, groups and links of each text."""
-    per_text, words, known = pair.words(texts)
+    per_text, words = pair.words(texts)
     text_of = np.repeat(np.arange(len(texts)), per_text)
     # A text with a word that the tokens don't spell has no tokens.
     spelt = np.ones(len(texts), bool)
-    spelt[text_of[~np.fromiter((k[2] for k in known), bool, len(known))[words]]] = False
+    spelt[text_of[~pair.spelt[words]]] = False
     kept = spelt[text_of]
     words, text_of = words[kept], text_of[kept]
-    ids_a, count_a = _spread([k[0] for k in known], words)
-    ids_b, count_b = _spread([k[1] for k in known], words)
+    (ids_a, count_a), (ids_b, count_b) = pair.tokens(0, words), pair.tokens(1, words)
     n_a, n_b = (np.bincount(text_of, c, len(texts)).astype(np.int64) for c in (count_a, count_b))
 
     # A lane is a document, or a part of a long one that begins with a word.
