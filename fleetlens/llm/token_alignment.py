@@ -11,6 +11,7 @@ done leave the vectors.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -158,8 +159,8 @@ def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarra
     return linked
 
 
-def align(pair: TokenizerPair, texts: pa.StringArray) -> pa.RecordBatch:
-    """n_a, n_b, n_groups, groups and links of each text."""
+def align(pair: TokenizerPair, texts: pa.StringArray, checksums: bool = False) -> pa.RecordBatch:
+    """n_a, n_b, n_groups, groups (or their checksums) and links of each text."""
     per_text, words = pair.words(texts)
     text_of = np.repeat(np.arange(len(texts)), per_text)
     # A text with a word that the tokens don't spell has no tokens.
@@ -195,7 +196,9 @@ def align(pair: TokenizerPair, texts: pa.StringArray) -> pa.RecordBatch:
     ends = np.append(0, np.cumsum(size))[np.append(0, last)]
     groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32)),
                                          pair.written.take(pa.array(codes)).buffers()[2])
-    groups = pc.utf8_rtrim(groups, characters=";")
+    groups = pc.ascii_rtrim(groups, characters=";")
+    if checksums:
+        groups = pa.array([g.as_py() and hashlib.sha256(g.as_buffer()).hexdigest() for g in groups])
 
     n_links = np.bincount(np.repeat(np.arange(len(texts)), n_a)[cut_a], minlength=len(texts))
     links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_links)), pa.int32()),
@@ -214,11 +217,12 @@ def _by_bytes(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Rec
             yield batch.slice(a, b - a)
 
 
-def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+def align_tokens(docs: DataFrame, definition: str, model: bytes, checksums: bool = False) -> DataFrame:
     """Both tokenizers' view of each row of (doc_id, text): n_a and n_b, the numbers of
     tokens; groups, the shortest runs of tokens that cover the same bytes, as text
     (``a1,a2|b1;a3|b2,b3``); n_groups; and links, the pairs of tokens that end together,
-    each as A's id times ``B_IDS`` plus B's id.
+    each as A's id times ``B_IDS`` plus B's id. With ``checksums`` groups holds the SHA-256 of
+    that text instead, or '' without tokens, so the long texts stay within the tasks.
 
     ``definition`` and ``model`` are the contents of the tokenizers' files. Texts are
     encoded with a space in front. Texts that are null or empty, or whose bytes the
@@ -228,7 +232,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         if key not in _pairs:
             _pairs[key] = TokenizerPair(definition, model)
         for batch in _by_bytes(batches, 1):
-            found = align(_pairs[key], batch.column(1))
+            found = align(_pairs[key], batch.column(1), checksums)
             yield pa.RecordBatch.from_arrays([batch.column(0), *found.columns], ["doc_id", *found.schema.names])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -280,7 +284,5 @@ def alignment_report(docs: DataFrame, definition: str, model: bytes) -> DataFram
     """Per document the numbers of tokens, groups and links, how well the links agree with
     those of all documents, and groups_sha256, a checksum of the groups; '' without
     tokens."""
-    aligned = align_tokens(docs, definition, model)
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    written = cut_lineage(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    written = cut_lineage(align_tokens(docs, definition, model, checksums=True).withColumnRenamed("groups", "groups_sha256"))
     return rate_links(written).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
