@@ -12,6 +12,7 @@ done leave the vectors.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 
@@ -26,10 +27,10 @@ from tokenizers import Tokenizer
 from fleetlens.session import cut_lineage
 
 #: Texts are aligned in batches of about so many bytes.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 500_000
 #: A document with more tokens than this takes several places in the pointer vectors.
 LANE_TOKENS = 512
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 WORD_ROW = 1000
 #: A link is stored as A's id times this plus B's id.
 B_IDS = 1 << 20
@@ -73,13 +74,13 @@ class TokenizerPair:
         # What stands for each token in the text of groups: its id and what separates it from the next one.
         self.written = pa.array([f"{i}{end}" for ids, ends in ((ids_a, ",|"), (ids_b, ",;")) for end in ends for i in ids])
 
-    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both tokenizers' ids of texts that begin with a space or a line feed."""
-        found_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, text: str) -> tuple[list[int], list[int]]:
+        """Both tokenizers' ids of a text that begins with a space or a line feed."""
+        [a] = self.a.encode_batch_fast([text], add_special_tokens=False)
+        if text == " ":
+            return a.ids, [self.space]
         # The model puts a space in front; before a line feed it stays a token of its own.
-        found_b = self.b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
-        return [(a.ids, [self.space] if t == " " else b if t[0] == " " else b[1:])
-                for t, a, b in zip(texts, found_a, found_b)]
+        return a.ids, self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
 
     def _forget(self) -> None:
         """Of each word its number; by number whether the tokens spell it; and for A and B the
@@ -109,14 +110,13 @@ class TokenizerPair:
         joined = [w for w in words if not w[-1].isspace()]
         rows = [[w] for w in words if w[-1].isspace()] + [joined[i:i + WORD_ROW] for i in range(0, len(joined), WORD_ROW)]
         while rows:
-            apart = []
-            for row, (a, b) in zip(rows, self._encode(["".join(r) for r in rows])):
-                same = b"".join([self.bytes_a[i] for i in a]) == "".join(row).encode() == b"".join([self.bytes_b[i] for i in b])
-                if same or len(row) == 1:
-                    self._remember(row, same, (a, b) if same else ([], []))
-                else:
-                    apart += [[w] for w in row]
-            rows = apart
+            row = rows.pop()
+            a, b = self._encode("".join(row))
+            same = b"".join([self.bytes_a[i] for i in a]) == "".join(row).encode() == b"".join([self.bytes_b[i] for i in b])
+            if same or len(row) == 1:
+                self._remember(row, same, (a, b) if same else ([], []))
+            else:
+                rows += [[w] for w in row]
 
     def words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The texts cut into words: how many each text has, and the words' numbers in turn. A
@@ -228,6 +228,8 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, checksums: bool
     encoded with a space in front. Texts that are null or empty, or whose bytes the
     tokens don't spell, have no tokens. Repeated rows stay; no rows give none."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark's tasks use the cores already; more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         key = hash((definition, model))
         if key not in _pairs:
             _pairs[key] = TokenizerPair(definition, model)
