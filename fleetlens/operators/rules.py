@@ -3,21 +3,21 @@
 Devices carry properties (a long table ``resource_id, name, value``; a list
 property has several rows). Rule files name sections in a priority order;
 each section assigns properties. Settings tables are matched to devices by
-parameters. All steps are joins over the whole fleet; the short priority list
-is the only loop, and it runs on the driver over sections, never over
-devices.
+keys. Matching is a join over the whole fleet; the rules of a device run in
+order within its own row, since what one sets can decide which comes next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import non_blank
-from fleetlens.session import cut_lineage
 
 
 def lookup_settings(properties: DataFrame, table: DataFrame, params: dict[str, str],
@@ -54,7 +54,35 @@ def lookup_settings(properties: DataFrame, table: DataFrame, params: dict[str, s
     return found.select("resource_id", *table.columns, place.alias("position"))
 
 
-@dataclass
+def settings_by_key(devices: DataFrame, table: DataFrame, keys: dict[str, str], order: tuple[str, ...]) -> DataFrame:
+    """Rows of a settings table that apply to each device, best first.
+
+    A row names its devices by whichever of the key columns it fills; all of
+    them must hold. ``keys`` maps those columns to device properties, the most
+    selective first; a list property holds if any of its values does. Text
+    compares trimmed and without case; rows that name nothing apply to no
+    device. ``devices`` has resource_id and properties (name, value). Returns
+    resource_id, position (by ``order``, nulls last) and the table's columns.
+
+    Each row joins on its most selective key alone, and the others are checked
+    on what that finds, so no device meets rows that have nothing in common.
+    """
+    def cell(key: str, value: Column) -> Column:
+        return F.struct(F.lit(key).alias("key"), F.lower(F.trim(value)).alias("value"))
+
+    named = F.array_compact(F.array(*[F.when(non_blank(F.col(c)), cell(c, F.col(c))) for c in keys]))
+    held = F.array_distinct(F.flatten(F.array(*[F.transform(
+        F.filter("properties", lambda p: (F.lower(p["name"]) == name.lower()) & non_blank(p["value"])),
+        lambda p: cell(c, p["value"])) for c, name in keys.items()])))
+    rows = table.withColumn("_named", named).filter(F.size("_named") > 0).withColumn("_cell", F.get("_named", 0))
+    have = devices.select("resource_id", held.alias("_held")).select("resource_id", "_held", F.explode("_held").alias("_cell"))
+    found = have.join(rows, "_cell").filter(F.forall("_named", lambda x: F.array_contains("_held", x)))
+    best = [F.col(c).asc_nulls_last() for c in (*order, *(c for c in table.columns if c not in order))]
+    place = F.row_number().over(Window.partitionBy("resource_id").orderBy(*best))
+    return found.select("resource_id", place.alias("position"), *table.columns)
+
+
+@dataclass(frozen=True)
 class Property:
     """A declared property: list properties collect values, overwrite
     properties let a later rule replace an earlier value."""
@@ -64,91 +92,145 @@ class Property:
     overwrite: bool = False
 
 
-@dataclass
-class Hooks:
-    """User code around each section. ``before(state, section)`` returns the
-    device ids (column ``resource_id``) for which the section is skipped;
-    ``after(state, section)`` returns the new state."""
-
-    before: Callable[[DataFrame, str], DataFrame] | None = None
-    after: Callable[[DataFrame, str], DataFrame] | None = None
-
-
-@dataclass
-class SectionRules:
-    """Parsed rule files: ``rules`` has section, key, value (first section and
-    key of a name already chosen); ``priority`` is the ordered entry list."""
-
-    rules: DataFrame
-    priority: list[str]
-    properties: list[Property] = field(default_factory=list)
-
-
-def _assign(state: DataFrame, assigned: DataFrame, props: list[Property]) -> DataFrame:
-    """Merge assignments (resource_id, name, value, _order) into the state in
-    one union and one aggregate: for scalars the stored value stays and the
-    first new non-blank value fills a gap (for overwrite properties the last
-    new value replaces it); list values append without duplicates."""
-    lists = [p.name.lower() for p in props if p.is_list]
-    overwrite = [p.name.lower() for p in props if p.overwrite]
-    declared = [p.name.lower() for p in props]
-    new = (assigned.withColumn("_n", F.lower("name"))
-           .filter(F.col("_n").isin(declared) & non_blank(F.col("value")))
-           .select("resource_id", "name", "value", "_n", F.col("_order").cast("double").alias("_order"),
-                   F.lit(1).alias("_new")))
-    rows = (state.select("resource_id", "name", "value", F.lower("name").alias("_n"),
-                         F.lit(0.0).alias("_order"), F.lit(0).alias("_new"))
-            .unionByName(new))
-    is_list = F.col("_n").isin(lists)
-    big = F.lit(1e15)
-    rank = F.when(F.col("_n").isin(overwrite), (1 - F.col("_new")) * big - F.col("_order")) \
-        .otherwise(F.col("_new") * big + F.col("_order"))
-    scalars = (rows.filter(~is_list).groupBy("resource_id", "_n")
-               .agg(F.min_by(F.struct("name", "value"), rank).alias("v"))
-               .select("resource_id", "v.name", "v.value"))
-    listed = (rows.filter(is_list).groupBy("resource_id", "_n", "value")
-              .agg(F.min_by("name", F.struct("_new", "_order")).alias("name"))
-              .select("resource_id", "name", "value"))
-    return scalars.unionByName(listed)
-
-
-def resolve_settings(properties: DataFrame, rules: SectionRules, hooks: Hooks | None = None,
-                     checkpoint_every: int = 1) -> DataFrame:
+#: A device's properties while its rules run: lower-case names, each with its values.
+Values = dict[str, list[str]]
+MAX_LIST_ITEMS = 100
+MAX_REPLACEMENTS = 100
+_REFERENCE = re.compile("%(?=([^%]*)%)")
+
+
+@dataclass(frozen=True)
+class SettingsRules:
+    """A rule file: the keys of each section, the sections' order and the properties that
+    may be set. ``before(section, values)`` runs before each section and skips it if it
+    returns true; ``after(section, values)`` runs after it and may change the values."""
+
+    sections: dict[str, dict[str, str]]
+    priority: tuple[str, ...]
+    properties: tuple[Property, ...]
+    before: Callable[[str, Values], bool] | None = None
+    after: Callable[[str, Values], None] | None = None
+
+    def start(self, own: Iterable[tuple[str, str]]) -> Values:
+        """A device's own properties; a repeated name makes a list, and so do the numbered
+        variables of a list property, up to the first gap."""
+        values: Values = {}
+        for name, value in own:
+            if name and value and value.strip():
+                _append(values, name.lower(), value.strip())
+        for p in self.properties:
+            if p.is_list:
+                for item in _numbered(p.name.lower(), lambda name: values.get(name, [""])[0]):
+                    _append(values, p.name.lower(), item)
+        return values
+
+    def run(self, own: Iterable[tuple[str, str]]) -> Values:
+        """The values of a device's properties after all rules."""
+        values = self.start(own)
+        lists = {p.name.lower() for p in self.properties if p.is_list}
+        for entry in self.priority:
+            found = list(values.get(entry.lower(), ()))
+            if entry.lower() == "defaultgateway":
+                gateways = self.sections.get("defaultgateway", {})
+                names = [gateways[g.lower()] for g in found if gateways.get(g.lower())]
+            else:
+                names = found if found or entry.lower() in lists else [entry]
+            for name in names:
+                self._apply(name, values, ())
+        return values
+
+    def _apply(self, section: str, values: Values, within: tuple[str, ...]) -> None:
+        keys = self.sections.get(section.lower().strip(), {})
+        if section.lower() in within or (self.before and self.before(section, values)):
+            return
+        for link in ("subsection", "sqldefault"):
+            if keys.get(link):
+                self._apply(substitute_values(keys[link], values), values, (*within, section.lower()))
+        if not keys.get("sqlserver") and not keys.get("webservice"):
+            for p in self.properties:
+                name = p.name.lower()
+                if p.is_list:
+                    for item in _numbered(name, lambda key: keys.get(key, "")):
+                        _append(values, name, substitute_values(item, values))
+                elif keys.get(name) and (p.overwrite or not values.get(name)):
+                    values[name] = [substitute_values(keys[name], values)]
+        if self.after:
+            self.after(section, values)
+
+
+def _append(values: Values, name: str, value: str) -> None:
+    """Add a value to a list that lacks it, whatever its case."""
+    items = values.setdefault(name, [])
+    if value.lower() not in [i.lower() for i in items]:
+        items.append(value)
+
+
+def _numbered(name: str, look: Callable[[str], str]) -> Iterator[str]:
+    """The values of name1 (or name001), name2 and so on up to the first gap."""
+    for i in range(1, MAX_LIST_ITEMS + 1):
+        value = look(f"{name}{i}") or look(f"{name}{i:03d}")
+        if not value:
+            return
+        yield value
+
+
+def substitute_values(text: str, values: Values) -> str:
+    """Replace each %name% by the property's first value, also within what came in by a
+    replacement. Unknown names stay."""
+    for _ in range(MAX_REPLACEMENTS):
+        known = next((m for m in _REFERENCE.finditer(text) if values.get(m[1].lower())), None)
+        if known is None:
+            break
+        text = text[:known.start()] + values[known[1].lower()][0] + text[known.end(1) + 1:]
+    return text.strip()
+
+
+def settings_rules(lines: DataFrame, properties: DataFrame, **hooks: Callable) -> SettingsRules:
+    """Read a rule file given as rows (line, section, key, value) and its declared
+    properties (position, name, is_list, overwrite). The first key of a name counts in each
+    section; the order of sections is the key Priority of the section Settings. A rule
+    file is one document that people write, so the driver can hold it."""
+    sections: dict[str, dict[str, str]] = {}
+    for _, section, key, value in sorted(lines.select("line", "section", "key", "value").collect()):
+        sections.setdefault(section.lower().strip(), {}).setdefault(key.lower().strip(), (value or "").strip())
+    declared = sorted(properties.select("position", "name", "is_list", "overwrite").collect())
+    priority = sections.get("settings", {}).get("priority", "").split(",")
+    return SettingsRules(sections, tuple(e.strip() for e in priority if e.strip()),
+                         tuple(Property(name, bool(many), bool(last)) for _, name, many, last in declared), **hooks)
+
+
+def resolve_settings(devices: DataFrame, rules: SettingsRules) -> DataFrame:
     """Apply rule sections in priority order to each device's properties.
 
-    An entry of the priority list that names a property the device has gives
-    the sections named by that property's value(s); otherwise the entry is a
-    literal section name. Each section's keys assign declared properties. Hooks run
-    before and after each entry; the before hook can skip it per device.
+    ``devices`` has resource_id and properties, an array of (name, value). An
+    entry of the priority list that names a property the device has gives the
+    sections named by its values, in their order; DefaultGateway looks each
+    gateway up in the section of that name; any other entry is a section itself.
+    A section first runs the sections it refers to, then sets the declared
+    properties: the first value stays unless the property may be overwritten,
+    and lists grow. Values set earlier decide about later sections and fill
+    %name% references. Sections that refer to a database or web service set
+    nothing of their own.
 
-    Each entry reads the state several times (its property values, the devices
-    without one, and the merge), so an uncut plan would hold the input plan
-    about six times per entry, multiplied over entries. The input and the
-    state after every ``checkpoint_every`` entries are therefore written to
-    the checkpoint folder and read back.
+    Returns the declared properties: resource_id, name, position (from 1, for the
+    items of lists) and value. A device's rules depend on nothing but its own row, so
+    the fleet's table is read once, in batches, and never shuffled or rewritten.
     """
-    state = properties.select("resource_id", "name", "value")
-    if checkpoint_every:
-        state = cut_lineage(state)
-    r = rules.rules.select(F.lower("section").alias("_sec"), F.col("key").alias("name"), "value",
-                           F.col("line_no").alias("_order"))
-    for i, entry in enumerate(rules.priority):
-        by_value = state.filter((F.lower("name") == entry.lower()) & non_blank(F.col("value"))).select(
-            "resource_id", F.lower(F.trim("value")).alias("_sec"))
-        literal = (state.select("resource_id").distinct()
-                   .join(by_value.select("resource_id"), "resource_id", "left_anti")
-                   .withColumn("_sec", F.lit(entry.lower())))
-        sections = by_value.unionByName(literal)
-        if hooks and hooks.before:
-            skip = hooks.before(state, entry).select("resource_id").distinct()
-            sections = sections.join(skip, "resource_id", "left_anti")
-        assigned = sections.join(r, "_sec").select("resource_id", "name", "value", "_order")
-        state = _assign(state, assigned, rules.properties)
-        if hooks and hooks.after:
-            state = hooks.after(state, entry)
-        if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < len(rules.priority):
-            state = cut_lineage(state)
-    return state
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for device, names, values in zip(*(column.to_pylist() for column in batch.columns)):
+                found = rules.run(zip(names or (), values or ()))
+                rows += [(device, p.name, i, value) for p in rules.properties
+                         for i, value in enumerate(found.get(p.name.lower(), ())[:None if p.is_list else 1], 1)]
+            columns = zip(*rows) if rows else ((), (), (), ())
+            types = (pa.int64(), pa.string(), pa.int32(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["resource_id", "name", "position", "value"])
+
+    part = lambda field: F.transform("properties", lambda p: p[field]).alias(field)
+    return devices.select("resource_id", part("name"), part("value")).mapInArrow(
+        run, "resource_id long, name string, position int, value string")
 
 
 DEPLOYMENT_TYPES = ("NEWCOMPUTER", "REFRESH", "UPGRADE", "REPLACE", "StateRestore", "CUSTOM")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import latest_snapshot
+from fleetlens.operators import devices as dv
 from fleetlens.operators import rules as rl
 from fleetlens.operators import settings as st
-from fleetlens.operators.documents import read_ini_rules
 from fleetlens.sources.tables import Tables
 
 
@@ -44,96 +46,56 @@ def supported_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def computed_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlens.operators.devices import device_fact_table
-
-    return st.computed_settings(device_fact_table(_inv(spark, tables_dir)))
-
-
-# The standard rule file: sections by make, form factor and a default.
-STANDARD_RULE_FILE = """[Settings]
-Priority=Make, FormFactor, Default
-[Veltrix]
-DriverGroup=Veltrix
-BiosPassword=Required
-[LENOVO]
-DriverGroup=Lenovo
-[Laptop]
-PowerPlan=Balanced
-Packages=VPN
-[Desktop]
-PowerPlan=HighPerformance
-[Default]
-OSInstall=Y
-TimeZoneName=UTC
-PowerPlan=Balanced
-Packages=Agent
-"""
-STANDARD_PROPERTIES = ("DriverGroup", "BiosPassword", "PowerPlan", "OSInstall", "TimeZoneName")
-STANDARD_LIST_PROPERTIES = ("Packages",)
-
-
-def device_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device's gathered facts and deployment variables as a long
-    property table (resource_id, name, value)."""
-    from pyspark.sql import functions as F
-
-    from fleetlens.operators.devices import device_fact_table
-
-    t = Tables(spark, tables_dir)
-    facts = device_fact_table(t.device_inventory).join(
-        t.devices.select("resource_id", F.col("ad_site")), "resource_id", "left")
-    form = F.when(F.col("is_laptop"), "Laptop").when(F.col("is_desktop"), "Desktop").when(
-        F.col("is_server"), "Server")
-    named = F.array(*[F.struct(F.lit(n).alias("name"), c.cast("string").alias("value")) for n, c in [
-        ("Make", F.col("make")), ("Model", F.col("model")), ("Architecture", F.col("architecture")),
-        ("FormFactor", form), ("IsVM", F.col("is_vm")), ("OSVersion", F.col("os_version")),
-        ("ADSite", F.col("ad_site"))]])
-    fact_rows = facts.select("resource_id", F.inline(named))
-    var_rows = st.latest_variables(t.device_inventory).select("resource_id", F.inline("ts_variables"))
-    return fact_rows.unionByName(var_rows).filter(F.col("value").isNotNull())
-
-
-def standard_rules(spark: SparkSession) -> "rl.SectionRules":
-    docs = spark.createDataFrame([("standard.ini", STANDARD_RULE_FILE)], "path string, text string")
-    props = ([rl.Property(n) for n in STANDARD_PROPERTIES]
-             + [rl.Property(n, is_list=True) for n in STANDARD_LIST_PROPERTIES])
-    return rl.SectionRules(read_ini_rules(docs), ["Make", "FormFactor", "Default"], props)
+    return st.computed_settings(dv.device_fact_table(_inv(spark, tables_dir)))
+
+
+def device_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What rules and settings tables can refer to: each device's gathered facts and
+    deployment variables, one row per device with an array of (name, value)."""
+    snapshot = latest_snapshot(_inv(spark, tables_dir))
+    laptop, desktop, server = dv.chassis_columns()
+    facts = dict(zip(dv.FACT_NAMES, dv.fact_columns()))
+    _, macs, gateways = dv.network_columns()
+    form = F.when(laptop, "Laptop").when(desktop, "Desktop").when(server, "Server")
+    one = {"Make": facts["make"], "Model": facts["model"], "SerialNumber": facts["serial"],
+           "Architecture": facts["architecture"], "FormFactor": form, "IsVM": dv.virtual_columns()[0],
+           "OSVersion": F.col("os.version")}
+    named = F.array(*[F.struct(F.lit(n).alias("name"), c.cast("string").alias("value")) for n, c in one.items()])
+    lists = [F.transform(c, lambda v: F.struct(F.lit(n).alias("name"), v.alias("value")))
+             for n, c in (("MacAddress", macs), ("DefaultGateway", gateways))]
+    variables = F.coalesce("ts_variables", F.array().cast("array<struct<name:string,value:string>>"))
+    return snapshot.select("resource_id", F.concat(named, *lists, variables).alias("properties"))
 
 
 def resolve_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final settings per device from the standard rule file; only declared
-    properties are returned."""
-    from pyspark.sql import functions as F
-
-    out = rl.resolve_settings(device_property_table(spark, tables_dir), standard_rules(spark))
-    declared = [p.lower() for p in STANDARD_PROPERTIES + STANDARD_LIST_PROPERTIES]
-    return out.filter(F.lower("name").isin(declared))
+    """Each device's final deployment settings by the site's rule file."""
+    t = Tables(spark, tables_dir)
+    rules = rl.settings_rules(t.site("rule_lines"), t.site("rule_properties"))
+    return rl.resolve_settings(device_properties(spark, tables_dir), rules)
 
 
 def settings_hooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The standard rules with two hooks: virtual machines skip the make
-    section, and after each section the power plan is upper-cased."""
-    from pyspark.sql import functions as F
+    """The site's rules with code around each section: virtual machines skip the
+    sections of roles, and a share on the file servers is written in lower case."""
+    def before(section: str, values: rl.Values) -> bool:
+        roles = [r.lower() for r in values.get("role", ())]
+        return values.get("isvm") == ["true"] and section.lower() in roles
 
-    def before(state, section):
-        if section.lower() != "make":
-            return state.limit(0).select("resource_id")
-        return state.filter((F.lower("name") == "isvm") & (F.lower("value") == "true")).select("resource_id")
+    def after(section: str, values: rl.Values) -> None:
+        if "share" in values:
+            values["share"] = [v.lower() for v in values["share"]]
 
-    def after(state, section):
-        return state.withColumn("value", F.when(F.lower("name") == "powerplan", F.upper("value"))
-                                .otherwise(F.col("value")))
+    t = Tables(spark, tables_dir)
+    rules = rl.settings_rules(t.site("rule_lines"), t.site("rule_properties"), before=before, after=after)
+    return rl.resolve_settings(device_properties(spark, tables_dir), rules)
 
-    out = rl.resolve_settings(device_property_table(spark, tables_dir), standard_rules(spark),
-                              rl.Hooks(before, after))
-    declared = [p.lower() for p in STANDARD_PROPERTIES + STANDARD_LIST_PROPERTIES]
-    return out.filter(F.lower("name").isin(declared))
 
+#: The keys by which a row of the settings store names its devices, most selective first.
+SETTINGS_KEYS = {"serial_number": "SerialNumber", "mac_address": "MacAddress", "default_gateway": "DefaultGateway",
+                 "model": "Model", "make": "Make"}
 
-def lookup_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """BIOS targets matched to devices by make and model (AND)."""
-    from fleetlens.operators.devices import BIOS_TARGETS
 
-    table = spark.createDataFrame(list(BIOS_TARGETS), "make string, model string, major int, minor int")
-    return rl.lookup_settings(device_property_table(spark, tables_dir), table,
-                              {"Make": "make", "Model": "model"})
+def lookup_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the settings store that apply to each device, best priority first."""
+    return rl.settings_by_key(device_properties(spark, tables_dir), Tables(spark, tables_dir).site("device_settings"),
+                              SETTINGS_KEYS, order=("priority",))

@@ -80,6 +80,40 @@ _DDL = {
     "client_logs": (
         "resource_id BIGINT, file_name STRING, text STRING, written_at TIMESTAMP_NTZ"
     ),
+    "package_imports": (
+        "package_path STRING, package_name STRING, imported_at TIMESTAMP_NTZ, "
+        "files ARRAY<STRUCT<file_path: STRING, file_name: STRING, file_size: BIGINT>>, "
+        "drivers ARRAY<STRUCT<source_path: STRING, inf_file: STRING>>"
+    ),
+    "raw_inventory": (
+        "instance_id BIGINT, resource_id BIGINT, class_name STRING, "
+        "properties ARRAY<STRUCT<name: STRING, value: STRING>>"
+    ),
+    "software_updates": (
+        "update_id BIGINT, title STRING, product STRING, classification STRING, language STRING, "
+        "is_superseded BOOLEAN, size_bytes BIGINT, published_at TIMESTAMP_NTZ"
+    ),
+    "site_records": (
+        "record_id BIGINT, "
+        "audit_findings STRUCT<kind: STRING, properties: ARRAY<STRUCT<name: STRING, value: STRING>>>, "
+        "device_settings STRUCT<serial_number: STRING, mac_address: STRING, make: STRING, model: STRING, "
+        "default_gateway: STRING, priority: INT, role: STRING, time_zone: STRING>, "
+        "group_policies STRUCT<policy_id: STRING, display_name: STRING>, "
+        "os_editions STRUCT<kind: STRING, code: BIGINT, edition: STRING>, "
+        "inventory_classes STRUCT<class_name: STRING, property: STRING, type: STRING, units: STRING, "
+        "is_key: BOOLEAN, reported: BOOLEAN>, "
+        "rule_lines STRUCT<line: INT, section: STRING, key: STRING, value: STRING>, "
+        "rule_properties STRUCT<position: INT, name: STRING, is_list: BOOLEAN, overwrite: BOOLEAN>, "
+        "task_sequences STRUCT<sequence_id: STRING, name: STRING, template: STRING, groups: ARRAY<STRING>, "
+        "steps: ARRAY<STRUCT<name: STRING, type: STRING>>, variables: ARRAY<STRUCT<name: STRING, value: STRING>>>, "
+        "os_images STRUCT<guid: STRING, name: STRING, image_index: INT, build: STRING, platform: STRING, "
+        "image_file: STRING, boot_server: STRING>, "
+        "update_rules STRUCT<rule_name: STRING, products: ARRAY<STRING>, classifications: ARRAY<STRING>, "
+        "excluded_terms: ARRAY<STRING>>, "
+        "rollout_rings STRUCT<collection_id: STRING, available_days: INT, required_days: INT>, "
+        "window_specs STRUCT<collection_id: STRING, window_name: STRING, plus_days: INT, start_hour: INT, "
+        "start_minute: INT, hour_duration: INT, minute_duration: INT>"
+    ),
 }
 
 TABLES = tuple(_DDL)

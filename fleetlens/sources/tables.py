@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import schema_of
 
@@ -24,7 +25,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, d).programs`` reads ``d/programs.parquet``."""
+    """Lazy accessor: ``Tables(spark, d).programs`` reads ``d/programs.parquet``, and
+    ``Tables(spark, d).site("update_rules")`` the site records of one kind."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -34,3 +36,7 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+    def site(self, kind: str) -> DataFrame:
+        """The records of one kind, each field a column."""
+        return self.site_records.filter(F.col(kind).isNotNull()).select(f"{kind}.*")

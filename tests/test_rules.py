@@ -1,9 +1,6 @@
 """Settings lookup, rule sections with hooks and task-sequence resolution on
 small made-up rows."""
 
-from pyspark.sql import functions as F
-
-from fleetlens.operators import documents as doc
 from fleetlens.operators import rules as rl
 
 PROPS = "resource_id long, name string, value string"
@@ -33,48 +30,70 @@ def test_lookup_settings_with_two_properties_for_one_column_and_an_order(spark):
     assert look("OR") == one + [(2, 1, "early"), (2, 2, "early"), (2, 3, "late"), (2, 4, "other")]
 
 
-RULES = """[Settings]
-Priority=Make, Default
-Properties=MyCustom
-[Veltrix]
-OSInstall=Y
-Packages=P1
-[Default]
-OSInstall=N
-Packages=P2
-Packages=P3
-TimeZone=UTC
-"""
-
-
-def _rules(spark):
-    parsed = doc.read_ini_rules(spark.createDataFrame([("c.ini", RULES)], "path string, text string"))
-    props = [rl.Property("OSInstall"), rl.Property("Packages", is_list=True), rl.Property("TimeZone", overwrite=True)]
-    return rl.SectionRules(parsed, ["Make", "Default"], props)
-
-
-def test_resolve_settings_first_wins_and_lists_append(spark):
-    props = spark.createDataFrame([(1, "Make", "Veltrix"), (2, "Make", "Orinda"), (2, "TimeZone", "CET")], PROPS)
-    out = rl.resolve_settings(props, _rules(spark), checkpoint_every=1)
-    got = sorted((r.resource_id, r.name, r.value) for r in out.collect())
-    assert (1, "OSInstall", "Y") in got and (2, "OSInstall", "N") in got
-    assert (1, "Packages", "P1") in got and (1, "Packages", "P2") in got
-    assert (2, "TimeZone", "UTC") in got and (2, "TimeZone", "CET") not in got
-
-
-def test_hook_can_skip_a_section(spark):
-    props = spark.createDataFrame([(1, "Make", "Veltrix"), (2, "Make", "Veltrix")], PROPS)
-
-    def before(state, section):
-        return state.filter((F.col("resource_id") == 2) & F.lit(section == "Make")).select("resource_id")
-
-    def after(state, section):
-        return state.withColumn("value", F.when(F.col("name") == "OSInstall", F.upper("value"))
-                                .otherwise(F.col("value")))
-
-    out = rl.resolve_settings(props, _rules(spark), rl.Hooks(before, after), checkpoint_every=0)
-    got = {(r.resource_id, r.name): r.value for r in out.filter("name = 'OSInstall'").collect()}
-    assert got == {(1, "OSInstall"): "Y", (2, "OSInstall"): "N"}
+def test_settings_name_devices_by_any_of_several_keys(spark):
+    devices = spark.createDataFrame([
+        (1, [("Serial", "S1 "), ("Make", "VELTRIX"), ("Gateway", "10.0.0.1"), ("Gateway", "10.0.0.2")]),
+        (2, [("Serial", "S2"), ("Make", "Orinda"), ("Gateway", None)]), (3, None)],
+        "resource_id long, properties array<struct<name:string,value:string>>")
+    table = spark.createDataFrame([("s1", None, None, None, "by serial"), (None, "veltrix", "10.0.0.2", 1, "by two"),
+                                   (None, "veltrix", "10.9.9.9", 1, "other net"), (None, "orinda", " ", 5, "by make"),
+                                   (None, None, None, 0, "nobody"), ("S2", "Veltrix", None, 0, "contradiction")],
+                                  "serial string, make string, gateway string, priority int, role string")
+    found = rl.settings_by_key(devices, table, {"serial": "Serial", "gateway": "Gateway", "make": "Make"}, ("priority",))
+    assert sorted((r.resource_id, r.position, r.role) for r in found.collect()) == [
+        (1, 1, "by two"), (1, 2, "by serial"), (2, 1, "by make")]
+
+
+LINES = [
+    (1, "Settings", "Priority", "DefaultGateway, Role, Make, Last"),
+    (2, "DefaultGateway", "10.0.0.1", "Oslo"), (3, "Oslo", "Role1", "Second"), (4, "Oslo", "Role002", "First"),
+    (5, "Oslo", "Role4", "Beyond a gap"), (6, "Oslo", "Site", "Oslo"), (7, "Oslo", "SITE", "later key"),
+    (8, "First", "Colour", "red"), (9, "First", "Tools1", "a"), (10, "second", "Colour", "blue of %Site%"),
+    (11, "Second", "Tools1", "b"), (12, "Second", "Tools2", "A"), (13, "Veltrix", "Subsection", "Parts-%Make%"),
+    (14, "Veltrix", "Speed", "1"), (15, "Parts-Veltrix", "Speed", "2"), (16, "Parts-Veltrix", "Subsection", "Veltrix"),
+    (17, "Last", "Speed", "3"), (18, "Last", "Colour", ""), (19, "Last", "Mode", "x %Missing% %Mode%"),
+    (20, "Last", "Unknown", "y"), (21, "Last", "SITE", "never")]
+DECLARED = [(1, "Site", False, False), (2, "Role", True, False), (3, "Colour", False, False), (4, "Tools", True, False),
+            (5, "Speed", False, True), (6, "Mode", False, None)]
+
+
+def _resolve(spark, devices, **hooks):
+    rules = rl.settings_rules(spark.createDataFrame(LINES, "line int, section string, key string, value string"),
+                              spark.createDataFrame(DECLARED, "position int, name string, is_list boolean, overwrite boolean"), **hooks)
+    rows = spark.createDataFrame(devices, "resource_id long, properties array<struct<name:string,value:string>>")
+    out = {}
+    for r in sorted(rl.resolve_settings(rows, rules).collect()):
+        out.setdefault(r.resource_id, {}).setdefault(r.name, []).append(r.value)
+    return out
+
+
+def test_settings_set_earlier_choose_later_sections(spark):
+    got = _resolve(spark, [(1, [("defaultgateway", "10.0.0.9"), ("DefaultGateway", "10.0.0.1"), ("make", "Veltrix")]),
+                           (2, [("Make", None), ("Role", "First"), ("Colour", "own")]), (3, None), (4, [])])
+    # The list's order decides, not the file's: Second runs before First, and "A" is there already when "a" comes.
+    assert got[1] == {"Site": ["Oslo"], "Role": ["Second", "First"], "Colour": ["blue of Oslo"], "Tools": ["b", "A"],
+                      "Speed": ["3"], "Mode": ["x %Missing% %Mode%"]}
+    assert got[2] == {"Site": ["never"], "Role": ["First"], "Colour": ["own"], "Tools": ["a"], "Speed": ["3"],
+                      "Mode": ["x %Missing% %Mode%"]}
+    assert got[3] == got[4] == {"Site": ["never"], "Speed": ["3"], "Mode": ["x %Missing% %Mode%"]}
+
+
+def test_hooks_skip_sections_and_change_values(spark):
+    seen = lambda section, values: section == "Last" and values.get("make") == ["Veltrix"]
+
+    def louder(section, values):
+        if "speed" in values:
+            values["speed"] = [values["speed"][0] + "!"]
+
+    got = _resolve(spark, [(1, [("Make", "Veltrix")]), (2, [("Make", "Orinda")])], before=seen, after=louder)
+    # The subsection sets 2, its caller 1, and the hook runs after each.
+    assert got == {1: {"Speed": ["1!"]}, 2: {"Site": ["never"], "Speed": ["3!"], "Mode": ["x %Missing% %Mode%"]}}
+
+
+def test_unset_references_and_replaced_text(spark):
+    values = {"a": ["%b%"], "b": ["deep", "second"], "loop": ["%loop%"]}
+    assert rl.substitute_values(" %A%-%x%b%-100% ", values) == "deep-%xdeep-100%"
+    assert rl.substitute_values("%loop%", values) == "%loop%"
 
 
 def test_resolve_task_sequences(spark):
@@ -92,18 +111,3 @@ def test_resolve_task_sequences(spark):
     assert got[1] == ("NEWCOMPUTER", "\\\\srv\\Deploy$\\Operating Systems\\W11\\install.wim")
     assert got[2][0] == "UPGRADE" and got[3][0] == "StateRestore" and got[4][0] == "REPLACE"
     assert got[5] == (None, None)
-
-
-def test_long_priority_list_keeps_a_flat_plan(spark):
-    props = spark.createDataFrame([(1, "Make", "Veltrix"), (2, "Make", "Orinda")], PROPS)
-    base = _rules(spark)
-
-    def plan_size(entries):
-        rules = rl.SectionRules(base.rules, entries, base.properties)
-        out = rl.resolve_settings(props, rules)
-        return out, len(out._jdf.queryExecution().optimizedPlan().toString())
-
-    short, short_size = plan_size(["Make", "Default"])
-    long_, long_size = plan_size(["Make", "Default"] * 4)
-    assert long_size < 2 * short_size
-    assert sorted(tuple(r) for r in long_.collect()) == sorted(tuple(r) for r in short.collect())
