@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import non_blank
+
 WINDOW_SPEC_COLUMNS = ("CollectionID", "Patch_Bucket", "PlusDays", "StartHour", "StartMinute",
                        "HourDuration", "MinuteDuration")
 MIN_WINDOW_MINUTES = 5
@@ -103,20 +105,72 @@ def ring_schedule(rules: DataFrame, rings: DataFrame, months: int = 1,
                        available.alias("available"), F.date_add(available, F.col("required_days")).alias("deadline"))
 
 
-def select_updates(updates: DataFrame, rules: DataFrame, language: str = "English") -> DataFrame:
-    """Updates in a rule's products and classifications, in one language, not
-    superseded, whose title holds none of the rule's '-term' exclusions.
+def rule_runs(rules: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Each rule's runs, one a month two days after the second Tuesday: the rule's columns
+    and run_on. ``months`` are days of the months to plan."""
+    month = F.explode(F.array(*[F.trunc(F.lit(m), "month") for m in months]))
+    return rules.withColumn("_month", month).select(*rules.columns, F.date_add(second_tuesday(F.col("_month")), 2).alias("run_on"))
+
 
-    ``rules`` (rule_name, products, classifications, exclusions arrays) is a
-    short parameter list; Spark broadcasts it from its size.
+def select_updates(updates: DataFrame, rules: DataFrame, language: str = "English") -> DataFrame:
+    """Updates that each rule selects: in its products and classifications, in
+    one language, not superseded, and without any of its excluded terms in the title.
+
+    ``rules`` has rule_name, products, classifications and excluded_terms, and may
+    have run_on; then an update counts for the runs after its publication, and
+    run_on is returned too. Text compares without case. Null lists are empty, blank
+    terms exclude nothing, and an update that lacks a compared value isn't selected.
+    Returns rule_name and the columns of ``updates``.
+    """
+    each = lambda c: F.explode(F.array_distinct(F.transform(c, F.lower)))
+    runs = [c for c in ("run_on",) if c in rules.columns]
+    terms = F.filter(F.coalesce("excluded_terms", F.array().cast("array<string>")), non_blank)
+    cells = (rules.select("rule_name", *runs, F.transform(terms, F.lower).alias("_terms"), "classifications", each("products").alias("_product"))
+             .withColumn("_class", each("classifications")))
+    usable = updates.filter((F.lower("language") == language.lower()) & ~F.col("is_superseded") & F.col("title").isNotNull())
+    found = usable.join(cells, (F.lower("product") == F.col("_product")) & (F.lower("classification") == F.col("_class")))
+    found = found.filter(~F.exists("_terms", lambda t: F.contains(F.lower("title"), t)))
+    if runs:
+        found = found.filter(F.col("published_at") < F.col("run_on").cast("timestamp_ntz"))
+    return found.select("rule_name", *runs, *updates.columns)
+
+
+def next_opening(day: Column, plus_days: Column, hour: Column, minute: Column) -> Column:
+    """When a monthly window opens first on or after a day. It opens ``plus_days`` after
+    the second Tuesday of every month."""
+    from_tuesday = F.date_sub(day, plus_days)
+    month = F.trunc(from_tuesday, "month")
+    this, following = second_tuesday(month), second_tuesday(F.add_months(month, 1))
+    opens = F.date_add(F.when(this >= from_tuesday, this).otherwise(following), plus_days)
+    return F.make_timestamp_ntz(F.year(opens), F.month(opens), F.dayofmonth(opens), hour, minute, F.lit(0))
+
+
+def rollout_plan(runs: DataFrame, selected: DataFrame, rings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every run of every rule on every rollout ring, and when it gets installed.
+
+    ``runs`` has rule_name and run_on, ``selected`` the updates of each run with
+    size_bytes, ``rings`` collection_id, available_days and required_days, and
+    ``windows`` the monthly maintenance windows of collections. The plan counts a run's
+    updates and bytes, makes them available and required by the ring's days, and
+    installs them in the collection's first window once they are required; without
+    a window install_at is null. Rings and rules are short lists, whose product
+    is the plan itself.
     """
-    u = updates.filter(~F.coalesce("is_superseded", F.lit(False)) & F.exists(
-        F.coalesce("languages", F.array().cast("array<string>")), lambda x: F.lower(x) == language.lower()))
-    cond = (F.exists("products", lambda p: F.lower(p) == F.lower(u["product"]))
-            & F.exists("classifications", lambda c: F.lower(c) == F.lower(u["classification"]))
-            & ~F.exists(F.coalesce("exclusions", F.array().cast("array<string>")),
-                        lambda e: F.lower(u["title"]).contains(F.lower(F.regexp_replace(e, "^-", "")))))
-    return u.join(rules, cond).select("rule_name", *[c for c in updates.columns])
+    sizes = selected.groupBy("rule_name", "run_on").agg(
+        F.count("*").alias("updates"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"))
+    available = F.date_add("run_on", F.col("available_days"))
+    planned = runs.select("rule_name", "run_on").crossJoin(rings).select(
+        "rule_name", "run_on", "collection_id", available.alias("available_on"),
+        F.date_add(available, F.col("required_days")).alias("deadline_on"))
+    opens = next_opening(F.col("deadline_on"), F.col("plus_days"), F.col("start_hour"), F.col("start_minute"))
+    installs = (planned.select("deadline_on", F.lower("collection_id").alias("_collection")).distinct()
+                .join(windows.withColumn("_collection", F.lower("collection_id")).drop("collection_id"), "_collection")
+                .groupBy("_collection", "deadline_on").agg(F.min(opens).alias("install_at")))
+    return (planned.withColumn("_collection", F.lower("collection_id"))
+            .join(sizes, ["rule_name", "run_on"], "left").join(installs, ["_collection", "deadline_on"], "left")
+            .select("rule_name", "run_on", "collection_id", "available_on", "deadline_on",
+                    F.coalesce("updates", F.lit(0)).alias("updates"), F.coalesce("total_bytes", F.lit(0)).alias("total_bytes"),
+                    "install_at"))
 
 
 def ring_success_alerts(results: DataFrame, schedule: DataFrame, as_of: dt.date = dt.date(2024, 3, 31),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PACKAGE = "PS100012"
@@ -127,3 +127,28 @@ def task_status_messages(messages: DataFrame, site: str = "PS1",
 def pxe_status_messages(messages: DataFrame) -> DataFrame:
     """All messages of the PXE component, with no site or time bound and no order."""
     return message_detail(messages.filter(F.lower("component") == PXE_COMPONENT.lower()))
+
+
+def deployment_runs(steps: DataFrame) -> DataFrame:
+    """Rebuild deployment runs from reported steps.
+
+    The steps of a device, package and advertisement are put in order of execution;
+    a new run begins wherever the step number doesn't rise. A step that was sent
+    again counts once, and the order of arrival doesn't matter. Each run has its
+    start, end, numbers of steps and of failed steps, and the action, group and exit
+    code of the first failure. One device's steps stay together from the first
+    grouping to the last, so the table is shuffled once.
+    """
+    keys = ["resource_id", "package_id", "advertisement_id"]
+    once = (steps.repartition(*keys).groupBy(*keys, "execution_time", "step")
+            .agg(F.min(F.struct("action_name", "group_name", "exit_code")).alias("s")))
+    order = Window.partitionBy(*keys).orderBy("execution_time", "step")
+    starts = F.coalesce(F.col("step") <= F.lag("step").over(order), F.lit(True)).cast("int")
+    run = F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    failed = F.col("s.exit_code") != 0
+    first = F.min_by(F.when(failed, F.col("s")), F.when(failed, F.struct("execution_time", "step")))
+    return (once.withColumn("starts", starts).withColumn("run", run).groupBy(*keys, "run")
+            .agg(F.min("execution_time").alias("started_at"), F.max("execution_time").alias("ended_at"),
+                 F.count("*").alias("steps"), F.count_if(failed).alias("failed_steps"), first.alias("f"))
+            .select(*keys, "run", "started_at", "ended_at", "steps", "failed_steps", F.col("f.action_name").alias("failed_action"),
+                    F.col("f.group_name").alias("failed_group"), "f.exit_code"))

@@ -102,3 +102,8 @@ def task_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pxe_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasks.pxe_status_messages(Tables(spark, tables_dir).status_messages)
+
+
+def deployment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deployment run with its start, end and first failure."""
+    return tasks.deployment_runs(Tables(spark, tables_dir).task_steps)

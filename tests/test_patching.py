@@ -56,15 +56,17 @@ def test_ring_schedule_and_alerts(spark):
 
 
 def test_select_updates(spark):
+    at = dt.datetime(2024, 1, 10)
+    good = ("Cumulative Update for Windows 11", "Windows 11", "Security Updates", "ENGLISH", False, at)
+    change = lambda i, **new: (i, *[new.get(n, v) for n, v in zip(("title", "product", "kind", "language", "old", "at"), good)])
     updates = spark.createDataFrame([
-        ("U1", "Cumulative Update for Windows 11", "Windows 11", "Security Updates", ["English"], False),
-        ("U2", "Cumulative Update Preview for Windows 11", "Windows 11", "Security Updates", ["English"], False),
-        ("U3", "Old update", "Windows 11", "Security Updates", ["English"], True),
-        ("U4", "Update", "Windows 11", "Drivers", ["English"], False),
-        ("U5", "Update", "Windows 11", "Security Updates", ["German"], False),
-    ], "update_id string, title string, product string, classification string, languages array<string>, "
-       "is_superseded boolean")
-    rules = spark.createDataFrame([("Monthly", ["windows 11"], ["security updates"], ["-Preview"])],
-                                  "rule_name string, products array<string>, classifications array<string>, "
-                                  "exclusions array<string>")
-    assert [r.update_id for r in pt.select_updates(updates, rules).collect()] == ["U1"]
+        change(1), change(2, title="Update PREVIEW"), change(3, old=True), change(4, kind="Drivers"), change(5, language="German"),
+        change(6, language=None), change(7, old=None), change(8, at=dt.datetime(2024, 1, 11)), change(9, at=dt.datetime(2023, 5, 1)),
+    ], "update_id int, title string, product string, classification string, language string, is_superseded boolean, published_at timestamp_ntz")
+    rules = spark.createDataFrame(
+        [("Monthly", ["windows 11", "Windows 11"], ["security updates"], ["preview", " ", None]), ("None", None, ["Drivers"], None),
+         ("All", ["WINDOWS 11"], ["drivers", "security updates"], None)],
+        "rule_name string, products array<string>, classifications array<string>, excluded_terms array<string>")
+    found = lambda rules: sorted((r.rule_name, r.update_id) for r in pt.select_updates(updates, rules).collect())
+    assert found(rules) == [("All", i) for i in (1, 2, 4, 8, 9)] + [("Monthly", i) for i in (1, 8, 9)]
+    assert found(pt.rule_runs(rules, [dt.date(2024, 1, 31)]).filter("rule_name = 'Monthly'")) == [("Monthly", 1), ("Monthly", 9)]

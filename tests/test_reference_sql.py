@@ -8,9 +8,9 @@ from compare import assert_same, duck
 from conftest import data_root
 from fleetlens import plans
 from fleetlens.operators import reference_sql, reference_sql_names
-from fleetlens.plans import deployments, devices, directory, drivers, logs, policy, reports, settings
+from fleetlens.plans import deployments, devices, directory, drivers, fleet, logs, policy, reports, settings
 
-MODULES = (reports, devices, deployments, directory, drivers, logs, policy, settings)
+MODULES = (fleet, reports, devices, deployments, directory, drivers, logs, policy, settings)
 
 
 def job(name):
