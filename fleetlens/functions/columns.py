@@ -138,6 +138,13 @@ def first_value_by_name(entries: Column, name: str) -> Column:
     return F.get(hit, 0)["value"]
 
 
+def filled_value(entries: Column, name: str) -> Column:
+    """Trimmed value of the first ``{name, value}`` entry of that name, ignoring
+    case, that isn't blank."""
+    hit = F.filter(entries, lambda e: (F.lower(e["name"]) == F.lit(name.lower())) & non_blank(e["value"]))
+    return F.trim(F.get(hit, 0)["value"])
+
+
 def order_report(df: DataFrame, keys: list[tuple[str, str]], tie_breakers: list[str]) -> DataFrame:
     """Order a report as its last step: ``keys`` are (column, 'asc'|'desc')
     with mixed directions, then unique tie-breaker columns so the order is

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import dmtf_wallclock, latest_per_key, latest_snapshot, non_blank
+from fleetlens.functions.columns import dmtf_wallclock, filled_value, latest_per_key, latest_snapshot, non_blank
 
 # Chassis type codes (SMBIOS) of each form factor; docking stations are ignored.
 LAPTOP_CHASSIS = (8, 9, 10, 11, 14, 18, 30, 31, 32)
@@ -339,72 +339,58 @@ def classify_os(inventory: DataFrame) -> DataFrame:
         "resource_id", *os_columns())
 
 
-# Units a conformed property may be scaled from.
-UNIT_DIVISORS = {"KB": 1024, "MB": 1024 ** 2, "GB": 1024 ** 3, "ms": 1000}
-
-
-def conform_inventory(raw: DataFrame, schema) -> DataFrame:
-    """Conform a raw inventory class to a typed schema in one projection.
-
-    ``schema`` is a ``StructType`` whose field metadata says where each value
-    comes from and how to read it: ``source`` (a column path, default the
-    field name), ``key`` and ``reported`` (fields neither key nor reported are
-    left out), and ``unit``: 'KB', 'MB', 'GB' divide bytes by 1024, 1024² or
-    1024³; 'ms' turns milliseconds into seconds; 'hex' reads hexadecimal
-    text; 'dmtf' reads DMTF datetime text; 'interval' reads DMTF interval text
-    ``ddddddddHHMMSS.mmmmmm:000`` into seconds. A value that does not convert
-    is null.
+# What the units of a whole number divide it by.
+UNIT_DIVISORS = {"kilobytes": 1024, "megabytes": 1024 ** 2, "gigabytes": 1024 ** 3, "seconds": 1000}
+# An interval as days, hours, minutes and seconds in fixed places.
+INTERVAL_PATTERN = r"^(\d{8})([01]\d|2[0-3])([0-5]\d)([0-5]\d)\.\d{6}:000$"
+
+
+def typed_value(text: Column, kind: str, units: str | None) -> Column:
+    """A reported value as its declared type. Whole numbers have up to twenty digits, as
+    unsigned 64-bit numbers do, and are never rounded; units divide them, or write
+    them as hexadecimal (0x1F) or decimal text. Intervals become text such as
+    ``3 Days 04:05:06 Hours``. What can't be read is null."""
+    unit = (units or "").lower()
+    if unit == "datestring":
+        part = lambda i: F.regexp_extract(text, INTERVAL_PATTERN, i)
+        return F.when(text.rlike(INTERVAL_PATTERN), F.concat(
+            part(1).try_cast("int").cast("string"), F.lit(" Days "), F.concat_ws(":", part(2), part(3), part(4)), F.lit(" Hours")))
+    if kind.lower() == "boolean":
+        return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    if kind.lower() != "integer":
+        return text
+    number = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("decimal(20,0)"))
+    if unit in UNIT_DIVISORS:
+        return F.call_function("div", number, F.lit(UNIT_DIVISORS[unit]).cast("decimal(20,0)"))
+    if unit == "hexstring":
+        return F.concat(F.lit("0x"), F.conv(number.cast("string"), 10, 16))
+    return number.cast("string") if unit == "decimalstring" else number
+
+
+def conform_inventory(raw: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give raw instances of inventory classes the types that the classes declare.
+
+    ``raw`` has instance_id, resource_id, class_name and properties (name, value), all
+    text; ``classes`` declares class_name, property, type (string, integer, boolean),
+    units, is_key and reported. Keeps key and reported properties. Returns the ids and
+    one struct column per class, named as the class, which its own instances fill; so
+    all classes take one pass, and ``class_table`` gives the table of one. Names compare
+    without case; the first value that isn't blank counts. Instances of undeclared
+    classes are left out.
     """
-    cols = []
-    for f in schema.fields:
-        md = f.metadata or {}
-        if not (md.get("key") or md.get("reported", True)):
-            continue
-        src = F.col(md.get("source", f.name))
-        unit = md.get("unit")
-        if unit in UNIT_DIVISORS:
-            val = F.floor(src.try_cast("double") / F.lit(UNIT_DIVISORS[unit]))
-        elif unit == "hex":
-            val = F.conv(F.regexp_replace(src.cast("string"), "^(0x|0X)", ""), 16, 10)
-        elif unit == "dmtf":
-            val = dmtf_wallclock(src.cast("string"))
-        elif unit == "interval":
-            m = r"^(\d{8})(\d{2})(\d{2})(\d{2})\.(\d{6}):000$"
-            txt = src.cast("string")
-            val = F.when(txt.rlike(m), (
-                F.regexp_extract(txt, m, 1).cast("bigint") * 86400
-                + F.regexp_extract(txt, m, 2).cast("bigint") * 3600
-                + F.regexp_extract(txt, m, 3).cast("bigint") * 60
-                + F.regexp_extract(txt, m, 4).cast("bigint")))
-        else:
-            val = src
-        cols.append(val.try_cast(f.dataType).alias(f.name, metadata=md))
-    return raw.select(cols)
-
-
-def snapshot_schema():
-    """Typed properties of the hardware and OS snapshot, with their sources
-    and units: the class that ``conform_inventory`` reads from the inventory."""
-    from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, \
-        TimestampNTZType
-
-    def f(name, dtype, source, **md):
-        return StructField(name, dtype, True, {"source": source, **md})
-
-    return StructType([
-        f("resource_id", LongType(), "resource_id", key=True),
-        f("collected_at", TimestampNTZType(), "collected_at", key=True),
-        f("caption", StringType(), "os.caption"),
-        f("build_number", LongType(), "os.build_number"),
-        f("last_boot", TimestampNTZType(), "os.last_boot", unit="dmtf"),
-        f("local_time", TimestampNTZType(), "os.local_time", unit="dmtf"),
-        f("is_winpe", BooleanType(), "os.is_winpe"),
-        f("make", StringType(), "hardware.make"),
-        f("model", StringType(), "hardware.model"),
-        f("memory_mb", LongType(), "hardware.memory_bytes", unit="MB"),
-        f("memory_gb", LongType(), "hardware.memory_bytes", unit="GB"),
-        f("serial", StringType(), "hardware.serial", reported=False),
-    ])
+    declared: dict[str, list] = {}
+    for c in sorted(classes.collect(), key=lambda c: (c.class_name, not c.is_key, c.property)):
+        if c.is_key or c.reported:
+            declared.setdefault(c.class_name, []).append(
+                typed_value(filled_value(F.col("properties"), c.property), c.type, c.units).alias(c.property))
+    known = raw.filter(F.lower("class_name").isin([c.lower() for c in declared]))
+    return known.select("instance_id", "resource_id", *[
+        F.when(F.lower("class_name") == name.lower(), F.struct(*values)).alias(name) for name, values in declared.items()])
+
+
+def class_table(conformed: DataFrame, class_name: str) -> DataFrame:
+    """The instances of one inventory class, a column for each property."""
+    return conformed.filter(F.col(class_name).isNotNull()).select("instance_id", "resource_id", f"{class_name}.*")
 
 
 def device_fact_table(inventory: DataFrame) -> DataFrame:

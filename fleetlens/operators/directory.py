@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import dn_parent, guid_text
+from fleetlens.functions.columns import dn_parent, filled_value, guid_text
 
 # Account-control bits.
 ACCOUNT_DISABLED = 2
@@ -108,35 +108,50 @@ def recovery_key_owner(objects: DataFrame) -> DataFrame:
         "computer_dn", "computer_name")
 
 
-# The six audit reports over exported findings and the columns each keeps.
+# The audit reports by kind of finding: each column and the property it shows.
 FINDING_REPORTS = {
-    "groups_in_policies": ["group_name", "group_sid", "policy_name", "policy_path"],
-    "file_shares": ["name", "remote_server_name"],
-    "vulnerable_systems": ["computer_name", "operating_system", "service_pack", "vulnerability"],
-    "foreign_members": ["group_domain", "group_name", "user_domain", "user_name"],
-    "writable_managed_groups": ["group_dn", "manager_name", "manager_type"],
-    "credential_policy_files": ["policy_id", "policy_name", "file", "user_name", "changed"],
+    "policy_groups": {"policy_name": "GPODisplayName", "policy_id": "GPOName", "policy_type": "GPOType",
+                      "group_name": "GroupName", "group_sid": "GroupSID"},
+    "shares": {"server": "RemoteServerName", "share": "Name"},
+    "vulnerable_systems": {"computer_name": "ComputerName", "operating_system": "OperatingSystem",
+                           "service_pack": "ServicePack", "last_logon": "LastLogon", "vulnerability": "CVE"},
+    "foreign_members": {"group_domain": "GroupDomain", "group_name": "GroupName", "user_domain": "UserDomain",
+                        "user_name": "UserName", "user_dn": "UserDN"},
+    "managed_groups": {"group_name": "GroupCN", "group_dn": "GroupDN", "manager_name": "ManagerCN",
+                       "manager_type": "ManagerType"},
+    "policy_files": {"user_name": "UserNames", "new_name": "NewName", "changed": "Changed", "file": "File"},
 }
 
 
-def directory_findings(findings: DataFrame, kind: str, policies: DataFrame | None = None) -> DataFrame:
-    """One of the six audit reports over exported directory findings.
+def directory_findings(findings: DataFrame, policies: DataFrame) -> DataFrame:
+    """Sort the exported findings of a directory audit into six typed reports.
 
-    Vulnerable systems are sorted by computer name. For policy files holding
-    credentials the policy ID is the seventh '\\'-separated segment of the
-    file path, joined to the policy table (policy_id, policy_name) for its
-    name; the credential itself is never kept, only that one was found.
+    ``findings`` has kind and properties (name, value), ``policies`` policy_id and
+    display_name. Returns kind and one struct column per kind, which its own findings
+    fill, so one pass serves all reports; ``finding_report`` gives one of them.
+    Missing and blank properties are null. Managed groups are kept if their manager can
+    write to them; a group without a name is called by its distinguished name. Policy
+    files that hold credentials tell their policy by the seventh part of the path;
+    policy_name is null for policies that no longer exist. The credential itself is
+    never kept, only whether there is one.
     """
-    if kind not in FINDING_REPORTS:
-        raise ValueError(f"unknown report {kind!r}")
-    if kind == "credential_policy_files":
-        f = findings.withColumn("policy_id", F.split_part("file", F.lit("\\"), F.lit(7)))
-        if policies is not None:
-            f = f.join(policies.select("policy_id", "policy_name"), "policy_id", "left")
-        else:
-            f = f.withColumn("policy_name", F.lit(None).cast("string"))
-        return f.select(*FINDING_REPORTS[kind])
-    out = findings.select(*FINDING_REPORTS[kind])
-    if kind == "vulnerable_systems":
-        out = out.orderBy("computer_name", "vulnerability")
-    return out.distinct() if kind == "file_shares" else out
+    value = lambda name: filled_value(F.col("properties"), name)
+    f = findings.withColumn("kind", F.lower(F.trim("kind"))).filter(F.col("kind").isin(list(FINDING_REPORTS)))
+    f = f.filter((F.col("kind") != "managed_groups") | (F.lower(value("CanManagerWrite")) == "true"))
+    path = F.when(F.col("kind") == "policy_files", F.split(value("File"), r"\\"))
+    names = policies.groupBy(F.upper("policy_id").alias("_policy")).agg(F.min("display_name").alias("_name"))
+    f = f.withColumn("_policy", F.upper(F.get(path, 6))).join(names, "_policy", "left")
+    columns = {kind: {c: value(p) for c, p in parts.items()} for kind, parts in FINDING_REPORTS.items()}
+    group = columns["managed_groups"]
+    group["group_name"] = F.coalesce(group["group_name"], F.regexp_extract_all(group["group_dn"], F.lit(r"(?i)^CN=((?:\\.|[^,\\])*)"), 1)[0])
+    columns["policy_files"] |= {"policy_id": F.col("_policy"), "policy_name": F.col("_name"),
+                                "has_password": value("Passwords").isNotNull()}
+    return f.select("kind", *[
+        F.when(F.col("kind") == kind, F.struct(*[v.alias(c) for c, v in parts.items()])).alias(kind)
+        for kind, parts in columns.items()])
+
+
+def finding_report(findings: DataFrame, kind: str) -> DataFrame:
+    """One of the six reports, sorted by its columns."""
+    report = findings.filter(F.col("kind") == kind).select(f"{kind}.*")
+    return report.orderBy(*report.columns)

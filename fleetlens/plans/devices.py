@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import devices as dv
+from fleetlens.session import cut_lineage, shared_dir
 from fleetlens.sources.sinks import write_table
 from fleetlens.sources.tables import Tables
+from fleetlens.sources.versions import read_latest, write_next
 
 
 def _inv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +63,12 @@ def write_device_properties(spark: SparkSession, tables_dir: str, out_path: str)
     write_table(props.withColumn("site", F.coalesce("site", F.lit("unknown"))), out_path, ["site"])
 
 
-def inventory_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.merge_current_state(None, _inv(spark, tables_dir))
+def inventory_current_state(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the inventory's snapshots into the stored table of current states and return it.
+    Loading the same or older snapshots again changes nothing. Without ``table`` the
+    stored table starts empty and goes with the application."""
+    path = table or shared_dir(spark, "current_state")
+    return write_next(dv.merge_current_state(read_latest(spark, path), _inv(spark, tables_dir)), path)
 
 
 def classify_os(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,4 +76,13 @@ def classify_os(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.conform_inventory(_inv(spark, tables_dir), dv.snapshot_schema())
+    """Every declared inventory class with the types it declares."""
+    t = Tables(spark, tables_dir)
+    return dv.conform_inventory(t.raw_inventory, t.site("inventory_classes"))
+
+
+def write_inventory_classes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write one table for each inventory class (``<class>``)."""
+    conformed = cut_lineage(conform_inventory(spark, tables_dir))
+    for name in conformed.columns[2:]:
+        write_table(dv.class_table(conformed, name), f"{out_dir}/{name}")

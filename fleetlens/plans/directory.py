@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import directory as dr
+from fleetlens.session import cut_lineage
 from fleetlens.sources.sinks import write_report
 from fleetlens.sources.tables import Tables
 
@@ -58,3 +59,16 @@ def write_recovery_key_audit(spark: SparkSession, tables_dir: str, out_path: str
 
 def recovery_key_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dr.recovery_key_owner(_objects(spark, tables_dir))
+
+
+def directory_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The findings of the directory audit as six typed reports."""
+    t = Tables(spark, tables_dir)
+    return dr.directory_findings(t.site("audit_findings"), t.site("group_policies"))
+
+
+def write_directory_findings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write each audit report as CSV with a header (``<kind>``)."""
+    found = cut_lineage(directory_findings(spark, tables_dir))
+    for kind in dr.FINDING_REPORTS:
+        write_report(dr.finding_report(found, kind), f"{out_dir}/{kind}")

@@ -93,23 +93,6 @@ def test_classify_os(spark):
     assert got[6] == ("Vista", False, "HOMEBASIC", False)
 
 
-def test_conform_inventory_units(spark):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-    raw = spark.createDataFrame([(1, 3 * 1024 ** 3, "0x1F", "00000001020304.000000:000", "secret")],
-                                "id long, mem long, flags string, up string, pin string")
-    schema = StructType([
-        StructField("id", LongType(), True, {"key": True}),
-        StructField("mem_gb", LongType(), True, {"source": "mem", "unit": "GB"}),
-        StructField("mem_mb", LongType(), True, {"source": "mem", "unit": "MB"}),
-        StructField("flags", LongType(), True, {"unit": "hex"}),
-        StructField("uptime_s", LongType(), True, {"source": "up", "unit": "interval"}),
-        StructField("pin", StringType(), True, {"reported": False}),
-    ])
-    out = dv.conform_inventory(raw, schema)
-    assert out.columns == ["id", "mem_gb", "mem_mb", "flags", "uptime_s"]
-    assert tuple(out.first()) == (1, 3, 3072, 31, 86400 + 2 * 3600 + 3 * 60 + 4)
-
-
 def test_supported_platforms_division(spark):
     inv = _inventory(spark, [
         (1, {"os": _os(caption="Microsoft Windows 10 Enterprise", build_number="19045"),

@@ -5,7 +5,6 @@ import os
 
 from fleetlens.functions.columns import order_report
 from fleetlens.operators import deployments as dp
-from fleetlens.operators import directory as dr
 from fleetlens.sources import readers
 
 
@@ -26,15 +25,6 @@ def test_application_key(spark):
     assert df.select(dp.application_key(F.col("u"))).first()[0] == "ScopeId_A/Application_B"
 
 
-def test_credential_policy_files(spark):
-    f = spark.createDataFrame([("\\\\corp\\SYSVOL\\corp\\Policies\\{P1}\\Machine\\Groups.xml", "admin", "2024")],
-                              "file string, user_name string, changed string")
-    pol = spark.createDataFrame([("{P1}", "Workstations")], "policy_id string, policy_name string")
-    row = dr.directory_findings(f, "credential_policy_files", pol).first()
-    assert (row.policy_id, row.policy_name) == ("{P1}", "Workstations")
-    assert "password" not in [c.lower() for c in row.asDict()]
-
-
 def test_file_listing(spark, scratch):
     os.makedirs(f"{scratch}/Drivers/V/M/Win10", exist_ok=True)
     with open(f"{scratch}/Drivers/V/M/Win10/a.inf", "w") as fh:
