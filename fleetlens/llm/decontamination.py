@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.rows import KEY, lower_ascii, one_per_key, text_words, with_key
+from fleetlens.llm.rows import KEY, lower_ascii, one_per_key, restored, set_aside, text_words, with_key
 from fleetlens.session import cut_lineage
 
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -140,4 +140,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which no word lies in a benchmark window, repeated rows kept."""
     hit = find_contamination(docs, benchmark).filter("contaminated").select(*KEY).distinct()
-    return with_key(docs, "doc_id", "text").join(hit, KEY, "left_anti").select(*docs.columns)
+    rows = with_key(set_aside(docs, "doc_id", "text"), "doc_id", "text").join(hit, KEY, "left_anti")
+    return restored(rows, docs.columns, "doc_id", "text")

@@ -73,9 +73,10 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenized(spark, read(spark, tables_dir, "documents", "doc_id", "text"))
 
 
-def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Write documents to token files below the shared folder and list what they hold."""
-    path = shared_dir(spark, "tokens")
+def tokenized(spark: SparkSession, docs: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write documents to token files in a new folder and list what they hold. Without
+    ``out_dir`` the files lie below the shared folder and go with the application."""
+    path = out_dir or shared_dir(spark, "tokens")
     write_token_files(docs, path, tokenizer_definition())
     return read_token_files(spark, path)
 

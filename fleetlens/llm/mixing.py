@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.rows import KEY, one_per_key, text_words, with_key
+from fleetlens.llm.rows import KEY, one_per_key, restored, set_aside, text_words, with_key
 from fleetlens.session import cut_lineage
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -167,7 +167,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     _, _, pieces = mix_plan(docs)
     # Rows that agree in id, source and text share a key: each piece is then cut from the one text.
     wanted = pieces.groupBy(*KEY).agg(F.collect_list(F.struct("slot", "first", "words", "size")).alias("_pieces"))
-    texts = one_per_key(with_key(docs, "doc_id", "source", "text"))
+    texts = one_per_key(with_key(set_aside(docs, "doc_id", "source", "text"), "doc_id", "source", "text"))
     words = F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)")
     cut = (texts.join(wanted, KEY)
            .withColumn("_words", F.when(F.exists("_pieces", lambda p: p["words"] < p["size"]), words))
@@ -175,6 +175,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
            .withColumn("text", F.when(F.col("_piece.words") == F.col("_piece.size"), F.col("text")).otherwise(
                F.array_join(F.slice("_words", (F.col("_piece.first") + 1).cast("int"),
                                     F.col("_piece.words").cast("int")), ""))))
+    mixed = restored(cut, docs.columns, "doc_id", "source", "text")
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Dialogues are rendered in parts of so many turn numbers, so that the length of one
-#: training example, and of a row, doesn't grow with the conversation.
+#: training example, and of a row, doesn't grow with the conversation. The system turns of
+#: the first part open every other part too.
 PART_TURNS = 512
 NARRATOR = "system"
 
@@ -27,12 +28,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     said = turns.filter("conv_id is not null").select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text")).distinct()
+    said = said.withColumn("part", F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(0).cast("long")))
+    later = said.filter("part > 0").select("conv_id", F.col("part").alias("_later")).distinct()
+    opening = said.filter((F.col("role") == NARRATOR) & (F.col("part") <= 0)).join(later, "conv_id")
+    said = said.unionByName(opening.withColumn("part", F.col("_later")).drop("_later"))
     seats = said.filter(F.col("role") != NARRATOR).select("conv_id", F.col("role").alias("participant")).distinct()
     own = F.col("role") == F.col("participant")
     head = F.concat(F.lit("<|im_start|>"), F.when(own, "assistant").when(F.col("role") == NARRATOR, NARRATOR)
                     .otherwise(F.concat(F.lit("user name="), "role")), F.lit("\n"))
     seen = said.join(seats, "conv_id").select(
-        "conv_id", "participant", F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(0)).alias("part"),
+        "conv_id", "participant", "part",
         F.struct("turn", "role", "text", head.alias("head"), own.alias("own")).alias("_turn"))
     dialogues = seen.groupBy("conv_id", "participant", "part").agg(F.array_sort(F.collect_list("_turn")).alias("_turns"))
     tail = "<|im_end|>\n"

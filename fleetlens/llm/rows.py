@@ -41,3 +41,15 @@ def one_per_key(keyed: DataFrame) -> DataFrame:
     following join adds no shuffle."""
     order = Window.partitionBy(*KEY).orderBy(KEY[0])
     return keyed.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
+
+
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and all others as one column ``_others``, so that columns an operator
+    adds can't meet one of the table's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, (F.struct(*others) if others else F.lit(None)).alias("_others"))
+
+
+def restored(rows: DataFrame, columns: list[str], *needed: str) -> DataFrame:
+    """The table's columns in their order, after ``set_aside``."""
+    return rows.select(*[F.col(c) if c in needed else F.col("_others").getField(c).alias(c) for c in columns])

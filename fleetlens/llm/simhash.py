@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.rows import KEY, one_per_key, with_key
+from fleetlens.llm.rows import KEY, one_per_key, restored, set_aside, with_key
 from fleetlens.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -225,4 +225,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     groups = group_near_duplicates(docs)
     kept = groups.groupBy("root").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)).alias("first")).select(*[f"first.{k}" for k in KEY])
-    return one_per_key(with_key(docs, "doc_id", "text").join(cut_lineage(kept), KEY, "left_semi")).select(*docs.columns)
+    rows = with_key(set_aside(docs, "doc_id", "text"), "doc_id", "text").join(cut_lineage(kept), KEY, "left_semi")
+    return restored(one_per_key(rows), docs.columns, "doc_id", "text")

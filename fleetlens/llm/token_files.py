@@ -29,8 +29,8 @@ CACHED_WORDS = 1_000_000
 
 _WHITE = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 #: Where cutting around spaces and line feeds could part what the tokenizer keeps together:
-#: longer runs of white space, those at the end, and names of special tokens.
-_UNSAFE = rf"{_WHITE}[ \n]{_WHITE}|{_WHITE}[ \n]\z|<\||\x00"
+#: three white characters in a row, two at the end, and names of special tokens.
+_UNSAFE = rf"{_WHITE}{{3}}|{_WHITE}{{2}}\z|<\||\x00"
 #: New words of this form are encoded in rows of WORD_ROW: the tokenizer parts them at each space.
 _SPACED = re.compile(r" \S+")
 WORD_ROW = 1000
@@ -162,8 +162,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     before += int(sizes.sum())
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    # Part files are named in order: part-<partition>-<job>-c<file of the partition>.
-    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"^part-(\d+)-.*-c(\d+).*$", "$1-$2")
+    # Part files are named in order: part-<partition>-<job>-c<file of the partition>. Numbers may outgrow their zeros.
+    name = F.element_at(F.split("path", "/"), -1)
+    name = F.concat_ws("-", *[F.lpad(F.regexp_extract(name, r"^part-(\d+)-.*-c(\d+)", i), 19, "0") for i in (1, 2)])
     found = cut_lineage(files.select(name.alias("file"), "content").mapInArrow(
         documents, "file string, doc_id long, within long, n_tokens long, ids_crc32 long"))
     # One row for each file.

@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import held_out, training_sample
+from fleetlens.llm.rows import restored, set_aside
 
 #: Steps from the first to the second and from there to the third letter, and their weight.
 GAPS = ((1, 1, 1.0), (1, 2, 0.5), (2, 1, 0.5), (2, 2, 0.25))
 LANDMARKS = 512
 BATCH_CHARS = 1_000_000
 LEAST_MARGIN = -3.0
-#: Four letters alone tell that a word is a bad one if this share of toxic texts hold them
-#: and innocent texts hold them so many times less often.
-TELLING_SHARE, TELLING_RATIO = 0.02, 30
+#: A word is taken for a bad one if so many toxic texts hold it, and innocent texts so many
+#: times less often.
+TELLING_TEXTS, TELLING_RATIO = 3, 20
+ROUNDS = 6
+#: How much losing an innocent text weighs against missing a toxic one.
+INNOCENT_WEIGHT = 4
 
 
 def _letter_table() -> np.ndarray:
@@ -152,32 +156,23 @@ def _in_parts(words: Words) -> Iterator[Words]:
             done = end
 
 
-def _fours(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where four letters in a row stand within a word, and their number."""
-    c = words.letter.astype(np.int64)
-    n = max(0, len(c) - 3)
-    at = np.flatnonzero(words.word[:n] == words.word[3:][:n])
-    return at, c[at] << 15 | c[at + 1] << 10 | c[at + 2] << 5 | c[at + 3]
+def _word_numbers(words: Words) -> np.ndarray:
+    """A number for each word, the same for the same letters."""
+    size = np.diff(words.first, append=len(words.letter))
+    place = (np.arange(len(words.letter)) - np.repeat(words.first, size)).astype(np.uint64)
+    mixed = (words.letter.astype(np.uint64) + np.uint64(1)) * (np.uint64(0x9E3779B97F4A7C15) * (2 * place + np.uint64(1)))
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.unique(np.add.reduceat(mixed ^ mixed >> np.uint64(32), words.first), return_inverse=True)[1]
 
 
 def _telling(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """The log of how much more often toxic texts hold a word's most telling four letters,
-    of which they hold some in a fair share of all."""
-    held = np.zeros((2, 1 << 20))
-    for part in _in_parts(words):
-        at, number = _fours(part)
-        seen = np.unique(number << 32 | part.of[part.word[at]].astype(np.int64))
-        of = toxic[seen & 0xFFFFFFFF]
-        for k in (0, 1):
-            held[k] += np.bincount(seen[of == k] >> 32, minlength=1 << 20)
+    """For each word the log of how much more often toxic texts hold it than innocent ones;
+    words of few toxic texts tell nothing."""
+    number = _word_numbers(words)
+    pairs = np.unique(number.astype(np.int64) << 32 | words.of)
+    held = [np.bincount(pairs[toxic[pairs & 0xFFFFFFFF] == k] >> 32, minlength=number.max() + 1) for k in (0, 1)]
     odds = np.log((held[1] + 0.5) / (toxic.sum() + 1)) - np.log((held[0] + 0.5) / ((1 - toxic).sum() + 1))
-    odds = np.where(held[1] >= TELLING_SHARE * toxic.sum(), odds, np.minimum(odds, np.log(TELLING_RATIO) - 1e-3))
-    out = []
-    for part in _in_parts(words):
-        at, number = _fours(part)
-        out.append(np.full(len(part.first), -9.0))
-        np.maximum.at(out[-1], part.word[at], odds[number])
-    return np.concatenate(out)
+    return np.where(held[1] >= TELLING_TEXTS, odds, -9.0)[number]
 
 
 def _worst(words: Words, value: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -238,30 +233,30 @@ def _fit_machine(words: Words, bad: np.ndarray, good: np.ndarray) -> tuple[np.nd
 
 def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Learn from (text, label). Which words make a text toxic isn't marked: they are taken
-    to be those with letters that innocent texts hardly hold, and in each text at least
-    the one that has most of that or, then, that the machine finds worst. Innocent texts
-    give their worst words as counterparts.
-    Without texts of both kinds every text scores 0."""
+    to be those that innocent texts hardly hold or, where there are none, the most telling
+    of each toxic text. Innocent texts give their worst words as counterparts, again after
+    each round. Without texts of both kinds every text scores 0."""
     toxic = sample["label"].to_numpy(np.int64)
     words = split_many(list(sample["text"]))
     if not 0 < toxic[np.unique(words.of)].sum() < len(np.unique(words.of)):
         return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 1.0, 1e3)
-    value, bad_texts, good_texts = _telling(words, toxic), np.flatnonzero(toxic), np.flatnonzero(1 - toxic)
-    innocent = np.flatnonzero(toxic[words.of] == 0)
+    value = _telling(words, toxic)
     rng = np.random.default_rng(1)
-    some = rng.permutation(innocent)[:2000]
-    telling = rng.permutation(np.flatnonzero((value >= np.log(TELLING_RATIO)) & (toxic[words.of] == 1)))[:3000]
-    for _ in range(3):
-        some = np.unique(np.concatenate([some, _worst(words, value, good_texts)]))
-        bad = np.unique(np.concatenate([telling, _worst(words, value, bad_texts)]))
-        weights, bias = _fit_machine(words, bad, some)
+    bad = rng.permutation(np.flatnonzero((value >= np.log(TELLING_RATIO)) & (toxic[words.of] == 1)))[:4000]
+    if not len(bad):
+        bad = _worst(words, value, np.flatnonzero(toxic))
+    good = rng.permutation(np.flatnonzero(toxic[words.of] == 0))[:2000]
+    for _ in range(ROUNDS):
+        good = np.unique(np.concatenate([good, _worst(words, value, np.flatnonzero(1 - toxic))]))
+        weights, bias = _fit_machine(words, bad, good)
         model = ToxicityModel(weights, bias, 1.0, 0.0)
         value = np.concatenate([model.margins(part) for part in _in_parts(words)])
     worst = _worst(words, value, np.arange(len(toxic)))
     margin, is_bad = value[worst], toxic[words.of[worst]]
     cuts = np.unique(margin)
-    right = [np.mean(margin[is_bad == 1] >= c) + np.mean(margin[is_bad == 0] < c) for c in cuts]
-    at = int(np.argmax(right))
+    # How many texts of each kind lie below each cut.
+    below = [np.searchsorted(np.sort(margin[is_bad == k]), cuts) / max(1, (is_bad == k).sum()) for k in (0, 1)]
+    at = int(np.argmax(INNOCENT_WEIGHT * below[0] - below[1]))
     return ToxicityModel(weights, bias, 4.0, float(cuts[at] / 3 + cuts[max(0, at - 1)] * 2 / 3))
 
 
@@ -274,6 +269,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.withColumn("toxic_score", score("text"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below one half, with all their columns."""
+    scored = score_toxicity(set_aside(docs, "doc_id", "text"), labels)
+    return restored(scored.filter("toxic_score < 0.5"), docs.columns, "doc_id", "text")
+
+
 def toxicity_by_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from a score of 0.5) of every document."""
     return score_toxicity(docs.select("doc_id", "text"), labels).select(
