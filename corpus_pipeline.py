@@ -9,22 +9,20 @@ next one reads it, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleetlens.llm import toxicity
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.jobs import tokenized
 from fleetlens.llm.mixing import mix_documents
 from fleetlens.llm.rows import read
 from fleetlens.llm.simhash import keep_one_of_each
-from fleetlens.llm.toxicity import score_toxicity
 from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that score below one half."""
-    labels = read(spark, tables_dir, "labels", "doc_id", "toxic")
-    return score_toxicity(docs, labels).filter(F.col("toxic_score") < 0.5).select(*docs.columns)
+    return toxicity.drop_toxic(docs, read(spark, tables_dir, "labels", "doc_id", "toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return mix_documents(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """What the token files of the mix hold."""
-    return tokenized(spark, docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the mix as token files and list what they hold."""
+    return tokenized(spark, docs, out_dir)
 
 
 STAGES = [
@@ -56,9 +54,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+def run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table of documents. The token files are kept in the new folder
+    ``out_dir``; without it they go with the application. A stage's table is deleted once
+    the next one is written."""
+    docs, written = spark.read.parquet(table_path(tables_dir, "documents")), None
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, tables_dir))
+        made = stage(spark, docs, tables_dir, out_dir) if stage is write_tokens else stage(spark, docs, tables_dir)
+        docs = written = cut_lineage(made, replaces=written)
     return docs
