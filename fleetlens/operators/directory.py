@@ -117,9 +117,9 @@ FINDING_REPORTS = {
                            "service_pack": "ServicePack", "last_logon": "LastLogon", "vulnerability": "CVE"},
     "foreign_members": {"group_domain": "GroupDomain", "group_name": "GroupName", "user_domain": "UserDomain",
                         "user_name": "UserName", "user_dn": "UserDN"},
-    "managed_groups": {"group_name": "GroupCN", "group_dn": "GroupDN", "manager_name": "ManagerCN",
+    "managed_groups": {"group_name": "GroupCN", "group_dn": "GroupDN", "manager_cn": "ManagerCN",
                        "manager_type": "ManagerType"},
-    "policy_files": {"user_name": "UserNames", "new_name": "NewName", "changed": "Changed", "file": "File"},
+    "policy_files": {"user_names": "UserNames", "new_name": "NewName", "changed": "Changed", "file": "File"},
 }
 
 
@@ -155,3 +155,32 @@ def finding_report(findings: DataFrame, kind: str) -> DataFrame:
     """One of the six reports, sorted by its columns."""
     report = findings.filter(F.col("kind") == kind).select(f"{kind}.*")
     return report.orderBy(*report.columns)
+
+
+def directory_risks(objects: DataFrame, findings: DataFrame) -> DataFrame:
+    """User accounts that put the directory at risk, disabled ones included, with each of four
+    risks: a lasting password, service principal names, groups that the account may write
+    to, and policy files that hold its credentials.
+
+    ``findings`` are the results of directory_findings. They name an account by its account
+    name or common name, trimmed and without case; an account that both match counts a
+    group or file once. ``risks`` says how many of the four apply.
+    """
+    def is_a(kind: str) -> Column:
+        return F.exists("object_class", lambda c: F.lower(c) == kind)
+
+    bit = lambda flag: F.coalesce(F.col("account_control").bitwiseAND(flag) != 0, F.lit(False))
+    users = objects.filter(is_a("user") & ~is_a("computer")).select(
+        "dn", "sam_account_name", bit(2).alias("disabled"), "last_logon", bit(65536).alias("never_expires"),
+        (F.size("spns") > 0).alias("has_spn"),
+        F.array_distinct(F.array_compact(F.transform(F.array("sam_account_name", "cn"), lambda n: F.lower(F.trim(n))))).alias("_names"))
+    named = users.select("dn", F.explode("_names").alias("_name"))
+    kinds = {"managed_groups": ("manager_cn", "group_dn", "writable_groups"), "policy_files": ("user_names", "file", "exposed_files")}
+    for kind, (name, what, count) in kinds.items():
+        found = findings.filter(F.col(kind).isNotNull()).select(
+            F.lower(F.trim(f"{kind}.{name}")).alias("_name"), F.lower(f"{kind}.{what}").alias("_what")).distinct()
+        users = users.join(named.join(found, "_name").groupBy("dn").agg(F.count_distinct("_what").alias(count)), "dn", "left")
+        users = users.withColumn(count, F.coalesce(count, F.lit(0)))
+    risks = sum((F.col(c).cast("int") for c in ("never_expires", "has_spn")), F.lit(0))
+    risks = risks + (F.col("writable_groups") > 0).cast("int") + (F.col("exposed_files") > 0).cast("int")
+    return users.drop("_names").withColumn("risks", risks).filter("risks > 0")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import non_blank
+from fleetlens.functions.columns import filled_value, non_blank
 
 
 def lookup_settings(properties: DataFrame, table: DataFrame, params: dict[str, str],
@@ -233,35 +233,71 @@ def resolve_settings(devices: DataFrame, rules: SettingsRules) -> DataFrame:
         run, "resource_id long, name string, position int, value string")
 
 
-DEPLOYMENT_TYPES = ("NEWCOMPUTER", "REFRESH", "UPGRADE", "REPLACE", "StateRestore", "CUSTOM")
+def resolve_task_sequences(devices: DataFrame, sequences: DataFrame, images: DataFrame, deploy_root: str) -> DataFrame:
+    """Each device's task sequence, operating-system image and type of deployment.
 
-
-def resolve_task_sequences(variables: DataFrame, sequences: DataFrame, images: DataFrame,
-                           deploy_root: str) -> DataFrame:
-    """Join each device's task sequence ID (upper-cased) to its sequence and OS
-    image, root '.'-relative image paths at the deployment share, and derive
-    the deployment type.
-
-    ``variables``: resource_id, sequence_id, is_winpe, upgrade. ``sequences``:
-    sequence_id, name, has_os_step, has_state_restore, is_replace_template,
-    has_state_capture, image_id. ``images``: image_id, path. Without an OS
-    step the type is StateRestore, else REPLACE, else CUSTOM; with one it is
-    NEWCOMPUTER in WinPE, else UPGRADE if flagged, else REFRESH.
+    ``devices`` has resource_id, sequence_id and is_winpe; ``sequences`` sequence_id, name,
+    template, groups, steps (name, type) and variables (name, value); ``images`` guid, name,
+    image_index, build, platform, image_file and boot_server. Sequences without a step
+    that installs or upgrades a system restore user state (StateRestore) if they have
+    that group, else replace a computer (REPLACE) by their template or a capturing step,
+    else they are CUSTOM. The others make a NEWCOMPUTER from the boot environment, else an
+    UPGRADE if they say so, else a REFRESH. Image paths that begin with a dot lie on the
+    image's boot server or, without one, on the deployment share. Devices whose sequence
+    is unknown keep their row with nulls. Names compare without case.
+    """
+    def has(items: str, field: str | None, *names: str) -> Column:
+        value = lambda x: F.lower(x[field] if field else x)
+        return F.coalesce(F.exists(items, lambda x: value(x).isin([n.lower() for n in names])), F.lit(False))
+
+    kind = (F.when(has("steps", "type", "InstallOS", "UpgradeOS"), F.when(has("variables", "name", "IsOSUpgrade"), "UPGRADE").otherwise("REFRESH"))
+            .when(has("groups", None, "State Restore"), "StateRestore")
+            .when(F.lower("template").eqNullSafe("clientreplace.xml") | has("steps", "name", "Capture User State"), "REPLACE")
+            .otherwise("CUSTOM"))
+    known = sequences.select(F.upper(F.trim("sequence_id")).alias("sequence_id"), F.col("name").alias("sequence_name"),
+                             kind.alias("_kind"), F.upper(filled_value(F.col("variables"), "OSGUID")).alias("_guid"))
+    file = F.coalesce("image_file", F.lit("."))
+    share = F.when(non_blank(F.col("boot_server")), F.concat(F.lit("\\\\"), F.trim("boot_server"), F.lit("\\REMINST"))).otherwise(
+        deploy_root.rstrip("\\"))
+    path = F.when(file.startswith("."), F.concat(share, F.substring(file, 2, 1 << 30))).otherwise(file)
+    systems = images.select(F.upper("guid").alias("_guid"), F.col("name").alias("image_name"), "image_index", "build", "platform",
+                            path.alias("install_path"))
+    installs = F.col("_kind").isin("UPGRADE", "REFRESH")
+    return (devices.select("resource_id", F.upper(F.trim("sequence_id")).alias("sequence_id"), "is_winpe")
+            .join(known, "sequence_id", "left").join(systems, "_guid", "left")
+            .select("resource_id", "sequence_id", "sequence_name",
+                    F.when(installs & F.col("is_winpe"), "NEWCOMPUTER").otherwise(F.col("_kind")).alias("deployment_type"),
+                    *[F.when(installs, F.col(c)).alias(c) for c in systems.columns[1:]]))
+
+
+def prepare_deployments(devices: DataFrame, names: DataFrame, sequences: DataFrame, resolved: DataFrame,
+                        looked_up: DataFrame) -> DataFrame:
+    """One row per device with all that its deployment needs, and ``problem``: no_name,
+    duplicate_name, no_sequence or no_image, the first that applies, or null.
+
+    ``names`` has computer_name, join_type and join_target, ``sequences`` the results of
+    resolve_task_sequences, ``resolved`` those of resolve_settings and ``looked_up`` the rows
+    of the settings store by position. The rules' time zone goes before the store's, and the
+    store's roles are added to the rules'.
     """
-    v = variables.withColumn("_id", F.upper(F.trim("sequence_id")))
-    s = sequences.withColumn("_id", F.upper(F.trim("sequence_id"))).drop("sequence_id")
-    i = images.select("image_id", F.col("path").alias("_img"))
-    j = v.join(s, "_id", "left").join(i, "image_id", "left")
-    path = F.when(F.col("_img").startswith("."), F.concat(F.lit(deploy_root.rstrip("\\")),
-                                                          F.expr("substr(_img, 2)"))).otherwise(F.col("_img"))
-    os_step = F.coalesce("has_os_step", F.lit(False))
-    dtype = (F.when(F.col("name").isNull(), None)
-             .when(~os_step, F.when(F.coalesce("has_state_restore", F.lit(False)), "StateRestore")
-                   .when(F.coalesce("is_replace_template", F.lit(False))
-                         | F.coalesce("has_state_capture", F.lit(False)), "REPLACE")
-                   .otherwise("CUSTOM"))
-             .when(F.coalesce("is_winpe", F.lit(False)), "NEWCOMPUTER")
-             .when(F.coalesce("upgrade", F.lit(False)), "UPGRADE")
-             .otherwise("REFRESH"))
-    return j.select("resource_id", F.col("_id").alias("sequence_id"), F.col("name").alias("sequence_name"),
-                    "image_id", path.alias("image_path"), dtype.alias("deployment_type"))
+    def values(name: str) -> Column:
+        items = F.collect_list(F.when(F.lower("name") == name, F.struct("position", "value")))
+        return F.transform(F.array_sort(items), lambda x: x["value"])
+
+    ruled = resolved.groupBy("resource_id").agg(values("timezone").alias("_zones"), values("role").alias("_roles"),
+                                                values("packages").alias("packages"))
+    filled = lambda c: F.transform(F.array_sort(F.collect_list(F.when(non_blank(F.col(c)), F.struct("position", F.col(c).alias("value"))))),
+                                   lambda x: x["value"])
+    stored = looked_up.groupBy("resource_id").agg(filled("time_zone").alias("_stored_zones"), filled("role").alias("_stored_roles"))
+    known = devices.join(names, "resource_id", "left")
+    named = known.groupBy(F.lower("computer_name").alias("_name")).agg(F.count("*").alias("_same"))
+    none = F.array().cast("array<string>")
+    images = F.col("deployment_type").isin("NEWCOMPUTER", "REFRESH", "UPGRADE")
+    problem = (F.when(F.col("computer_name").isNull(), "no_name").when(F.col("_same") > 1, "duplicate_name")
+               .when(F.col("deployment_type").isNull(), "no_sequence").when(images & F.col("install_path").isNull(), "no_image"))
+    return (known.withColumn("_name", F.lower("computer_name")).join(named, "_name", "left")
+            .join(sequences, "resource_id", "left").join(ruled, "resource_id", "left").join(stored, "resource_id", "left")
+            .select("resource_id", "computer_name", "join_type", "join_target", "deployment_type", "install_path",
+                    F.coalesce(F.get("_zones", 0), F.get("_stored_zones", 0)).alias("time_zone"),
+                    F.array_distinct(F.concat(F.coalesce("_roles", none), F.coalesce("_stored_roles", none))).alias("roles"),
+                    F.coalesce("packages", none).alias("packages"), problem.alias("problem")))

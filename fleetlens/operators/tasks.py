@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import latest_per_key, non_blank
+
 DEFAULT_PACKAGE = "PS100012"
 # Group names of the three deployment phases and their short labels.
 DEFAULT_PHASES = {"Install Operating System": "OS", "Drivers": "Drivers", "Applications": "Apps"}
@@ -152,3 +154,38 @@ def deployment_runs(steps: DataFrame) -> DataFrame:
                  F.count("*").alias("steps"), F.count_if(failed).alias("failed_steps"), first.alias("f"))
             .select(*keys, "run", "started_at", "ended_at", "steps", "failed_steps", F.col("f.action_name").alias("failed_action"),
                     F.col("f.group_name").alias("failed_group"), "f.exit_code"))
+
+
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """Each device's latest run of each package."""
+    return latest_per_key(runs, ["resource_id", "package_id"], [F.desc("started_at"), F.desc("advertisement_id"), F.desc("run")])
+
+
+def deployment_success(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """How each package deploys to each hardware model.
+
+    ``runs`` are the results of deployment_runs, ``facts`` tell make and model by device; the
+    devices without facts form one model of nulls. ``still_failing`` counts the devices whose
+    latest run failed, ``median_minutes`` is the exact median time of runs without a failure,
+    and ``first_failure`` the action that most often fails first (of equals the smallest).
+    Runs are reduced per device, minute count or action before they meet, so a model that
+    most of the fleet has doesn't gather in one task.
+    """
+    keys = ["package_id", "make", "model"]
+    latest = latest_runs(runs).select("resource_id", "package_id", (F.col("failed_steps") > 0).alias("_broken"))
+    failed = F.col("failed_steps") > 0
+    models = facts.select("resource_id", "make", "model")
+    per_device = (runs.groupBy("resource_id", "package_id").agg(F.count("*").alias("runs"), F.count_if(failed).alias("failed_runs"))
+                  .join(latest, ["resource_id", "package_id"]).join(models, "resource_id", "left"))
+    counts = per_device.groupBy(*keys).agg(F.sum("runs").alias("runs"), F.sum("failed_runs").alias("failed_runs"),
+                                           F.count("*").alias("devices"), F.count_if("_broken").alias("still_failing"))
+    on_model = runs.join(models, "resource_id", "left")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / 60_000_000
+    medians = on_model.filter(~failed).groupBy(*keys).agg(F.median(minutes).alias("median_minutes"))
+    actions = on_model.filter(failed & non_blank(F.col("failed_action"))).groupBy(*keys, "failed_action").count()
+    first = actions.groupBy(*keys).agg(F.min_by("failed_action", F.struct(-F.col("count"), "failed_action")).alias("first_failure"))
+    out = counts
+    for part in (medians, first):
+        same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+        out = out.alias("a").join(part.alias("b"), same, "left").select("a.*", f"b.{part.columns[-1]}")
+    return out

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import directory as dr
-from fleetlens.session import cut_lineage
+from fleetlens.session import cut_lineage, shared_dir
 from fleetlens.sources.sinks import write_report
 from fleetlens.sources.tables import Tables
 
@@ -72,3 +72,11 @@ def write_directory_findings(spark: SparkSession, tables_dir: str, out_dir: str)
     found = cut_lineage(directory_findings(spark, tables_dir))
     for kind in dr.FINDING_REPORTS:
         write_report(dr.finding_report(found, kind), f"{out_dir}/{kind}")
+
+
+def directory_risk_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user account that puts the directory at risk. Writes the report as CSV with a
+    header, most risks first, to a new folder or ``out_dir``."""
+    risks = cut_lineage(dr.directory_risks(_objects(spark, tables_dir), directory_findings(spark, tables_dir)))
+    write_report(risks.orderBy(F.desc("risks"), "dn"), out_dir or shared_dir(spark, "risks"))
+    return risks

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import software, tasks
+from fleetlens.plans import devices
+from fleetlens.session import cut_lineage, shared_dir
 from fleetlens.sources.sinks import write_report, write_table
 from fleetlens.sources.tables import Tables
 
@@ -107,3 +109,12 @@ def pxe_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deployment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every deployment run with its start, end and first failure."""
     return tasks.deployment_runs(Tables(spark, tables_dir).task_steps)
+
+
+def deployment_success_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which hardware models fail which deployments. Writes the devices that are still failing,
+    with their latest run, as a table to ``out_dir`` or a folder that goes with the application."""
+    runs = cut_lineage(deployment_runs(spark, tables_dir))
+    facts = devices.device_facts(spark, tables_dir)
+    write_table(tasks.latest_runs(runs).filter("failed_steps > 0"), out_dir or shared_dir(spark, "still_failing"))
+    return tasks.deployment_success(runs, facts)

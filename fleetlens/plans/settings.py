@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import latest_snapshot
+from fleetlens.functions.columns import filled_value, latest_snapshot
 from fleetlens.operators import devices as dv
 from fleetlens.operators import rules as rl
 from fleetlens.operators import settings as st
+from fleetlens.session import cut_lineage, shared_dir
+from fleetlens.sources.sinks import write_report, write_table
 from fleetlens.sources.tables import Tables
 
 
@@ -99,3 +101,25 @@ def lookup_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of the settings store that apply to each device, best priority first."""
     return rl.settings_by_key(device_properties(spark, tables_dir), Tables(spark, tables_dir).site("device_settings"),
                               SETTINGS_KEYS, order=("priority",))
+
+
+def resolve_task_sequences(spark: SparkSession, tables_dir: str, deploy_root: str = "\\\\deploy\\DeploymentShare$") -> DataFrame:
+    """What each device's task sequence would do, and the image it would install."""
+    t = Tables(spark, tables_dir)
+    devices = latest_snapshot(t.device_inventory.select("resource_id", "collected_at", "os", "ts_variables")).select(
+        "resource_id", filled_value(F.col("ts_variables"), "_SMSTSPackageID").alias("sequence_id"), F.col("os.is_winpe").alias("is_winpe"))
+    return rl.resolve_task_sequences(devices, t.site("task_sequences"), t.site("os_images"), deploy_root)
+
+
+def prepare_deployments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything a deployment needs to know of each device, and what still stands in its way.
+    Writes the settings of all devices that are ready (``ready``) and a list, in CSV with a
+    header, of the others (``problems``)."""
+    jobs = (derive_deployment_settings, resolve_task_sequences, resolve_settings, lookup_settings)
+    devices = latest_snapshot(_inv(spark, tables_dir).select("resource_id", "collected_at")).select("resource_id")
+    prepared = cut_lineage(rl.prepare_deployments(devices, *(job(spark, tables_dir) for job in jobs)))
+    out = out_dir or shared_dir(spark, "deployments")
+    write_table(prepared.filter("problem IS NULL").drop("problem"), f"{out}/ready")
+    write_report(prepared.filter("problem IS NOT NULL").select("problem", "resource_id", "computer_name").orderBy("problem", "resource_id"),
+                 f"{out}/problems")
+    return prepared

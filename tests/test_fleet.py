@@ -13,7 +13,7 @@ from conftest import data_root
 from fleetlens.operators import patching as pt
 from fleetlens.operators import reference_sql
 from fleetlens.operators import tasks
-from fleetlens.plans import fleet
+from fleetlens.plans import fleet, reports, settings
 
 
 def _second_tuesday(year, month):
@@ -90,3 +90,17 @@ def test_health_report_adds_up_the_checks(spark, scratch, folder):
     assert_same(report.collect(), want, "health")
     assert spark.read.option("header", True).csv(f"{scratch}/report").columns == report.columns
     assert spark.read.parquet(f"{scratch}/problems").count() == con.execute("SELECT count(*) FROM devices").fetchone()[0]
+
+
+def test_success_report_writes_the_devices_still_failing(spark, tables_dir, scratch):
+    report = reports.deployment_success_report(spark, tables_dir, f"{scratch}/failing").collect()
+    written = spark.read.parquet(f"{scratch}/failing")
+    assert written.count() == written.select("resource_id", "package_id").distinct().count() == sum(r.still_failing for r in report) > 0
+
+
+def test_prepared_deployments_are_written(spark, tables_dir, scratch):
+    rows = settings.prepare_deployments(spark, tables_dir, scratch).collect()
+    ready, problems = spark.read.parquet(f"{scratch}/ready"), spark.read.option("header", True).csv(f"{scratch}/problems")
+    assert sorted(r.resource_id for r in ready.collect()) == sorted(r.resource_id for r in rows if r.problem is None)
+    assert sorted((int(r.resource_id), r.problem) for r in problems.collect()) == sorted((r.resource_id, r.problem) for r in rows if r.problem)
+    assert {r.problem for r in rows} >= {None, "no_sequence"}

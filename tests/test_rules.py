@@ -97,17 +97,39 @@ def test_unset_references_and_replaced_text(spark):
 
 
 def test_resolve_task_sequences(spark):
-    v = spark.createDataFrame([(1, "ps100012", True, False), (2, "PS100012", False, True), (3, "PS100013", False, False),
-                               (4, "PS100014", False, False), (5, "NOPE", False, False)],
-                              "resource_id long, sequence_id string, is_winpe boolean, upgrade boolean")
-    s = spark.createDataFrame([("PS100012", "Deploy", True, False, False, False, "I1"),
-                               ("PS100013", "Restore", False, True, False, False, None),
-                               ("PS100014", "Capture", False, False, False, True, None)],
-                              "sequence_id string, name string, has_os_step boolean, has_state_restore boolean, "
-                              "is_replace_template boolean, has_state_capture boolean, image_id string")
-    i = spark.createDataFrame([("I1", ".\\Operating Systems\\W11\\install.wim")], "image_id string, path string")
-    got = {r.resource_id: (r.deployment_type, r.image_path)
-           for r in rl.resolve_task_sequences(v, s, i, "\\\\srv\\Deploy$\\").collect()}
-    assert got[1] == ("NEWCOMPUTER", "\\\\srv\\Deploy$\\Operating Systems\\W11\\install.wim")
-    assert got[2][0] == "UPGRADE" and got[3][0] == "StateRestore" and got[4][0] == "REPLACE"
-    assert got[5] == (None, None)
+    named = "array<struct<name:string,value:string>>"
+    devices = spark.createDataFrame([(1, "ps1 ", True), (2, "PS1", False), (3, "PS2", None), (4, "PS3", True), (5, "PS4", False), (6, "PS5", False),
+                                     (7, "PS6", False), (8, "PS7", True), (9, "NOPE", True), (10, None, None)],
+                                    "resource_id long, sequence_id string, is_winpe boolean")
+    install, upgrade = [("Install", "installos")], [("Up", "UpgradeOS")]
+    guid = lambda g: [("OSGUID", g)]
+    sequences = spark.createDataFrame([
+        ("PS1", "New", None, ["Install"], install, guid("{a}")), ("PS2", "Up", None, None, upgrade, guid("{B}") + [("IsOSUpgrade", "1")]),
+        ("PS3", "Restore", "ClientReplace.xml", ["state restore"], None, guid("{a}")), ("PS4", "Replace", "clientreplace.XML", [], [], []),
+        ("PS5", "Capture", None, [None], [("Capture User State", None)], None), ("PS6", "Custom", None, None, [("Run", "Run")], None),
+        ("PS7", "Lost", None, None, install, guid("{gone}"))],
+        f"sequence_id string, name string, template string, groups array<string>, steps array<struct<name:string,type:string>>, variables {named}")
+    images = spark.createDataFrame([("{A}", "Ten", 1, "10.0", "x64", ".\\os\\ten.wim", " "), ("{b}", "Eleven", 2, "10.1", "x64", ".\\e.wim", "boot")],
+                                   "guid string, name string, image_index int, build string, platform string, image_file string, boot_server string")
+    got = {r.resource_id: (r.deployment_type, r.image_name, r.install_path)
+           for r in rl.resolve_task_sequences(devices, sequences, images, "\\\\srv\\Deploy$\\").collect()}
+    ten = ("Ten", "\\\\srv\\Deploy$\\os\\ten.wim")
+    assert got == {1: ("NEWCOMPUTER", *ten), 2: ("REFRESH", *ten), 3: ("UPGRADE", "Eleven", "\\\\boot\\REMINST\\e.wim"),
+                   4: ("StateRestore", None, None), 5: ("REPLACE", None, None), 6: ("REPLACE", None, None), 7: ("CUSTOM", None, None),
+                   8: ("NEWCOMPUTER", None, None), 9: (None, None, None), 10: (None, None, None)}
+
+
+def test_what_stands_in_the_way_of_a_deployment(spark):
+    devices = spark.createDataFrame([(i,) for i in range(1, 7)], "resource_id long")
+    names = spark.createDataFrame([(1, "A", "domain", "d"), (2, "b", None, None), (3, "B", None, None), (4, "C", None, None), (5, "D", None, None)],
+                                  "resource_id long, computer_name string, join_type string, join_target string")
+    sequences = spark.createDataFrame([(1, "UPGRADE", "p"), (2, None, None), (4, None, None), (5, "REFRESH", None)],
+                                      "resource_id long, deployment_type string, install_path string")
+    resolved = spark.createDataFrame([(1, "Role", 2, "y"), (1, "Role", 1, "x"), (1, "TimeZone", 1, "T"), (1, "Packages", 1, "p")],
+                                     "resource_id long, name string, position int, value string")
+    stored = spark.createDataFrame([(1, 1, "z", "U"), (1, 2, "x", None), (2, 1, " ", ""), (2, 2, None, "V")],
+                                   "resource_id long, position int, role string, time_zone string")
+    got = {r.resource_id: r for r in rl.prepare_deployments(devices, names, sequences, resolved, stored).collect()}
+    assert {i: r.problem for i, r in got.items()} == {1: None, 2: "duplicate_name", 3: "duplicate_name", 4: "no_sequence", 5: "no_image", 6: "no_name"}
+    assert (got[1].time_zone, got[1].roles, got[1].packages) == ("T", ["x", "y", "z"], ["p"])
+    assert (got[2].time_zone, got[2].roles, got[2].packages) == ("V", [], [])
