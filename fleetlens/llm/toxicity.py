@@ -27,9 +27,9 @@ GAPS = ((1, 1, 1.0), (1, 2, 0.5), (2, 1, 0.5), (2, 2, 0.25))
 LANDMARKS = 512
 BATCH_CHARS = 1_000_000
 LEAST_MARGIN = -3.0
-#: A word is taken for a bad one if so many toxic texts hold it, and innocent texts so many
-#: times less often.
-TELLING_TEXTS, TELLING_RATIO = 3, 20
+#: A word is taken for a bad one if at least three toxic texts and this share of them hold it,
+#: and innocent texts so many times less often.
+TELLING_SHARE, TELLING_RATIO = 0.01, 20
 ROUNDS = 6
 #: How much losing an innocent text weighs against missing a toxic one.
 INNOCENT_WEIGHT = 4
@@ -172,7 +172,7 @@ def _telling(words: Words, toxic: np.ndarray) -> np.ndarray:
     pairs = np.unique(number.astype(np.int64) << 32 | words.of)
     held = [np.bincount(pairs[toxic[pairs & 0xFFFFFFFF] == k] >> 32, minlength=number.max() + 1) for k in (0, 1)]
     odds = np.log((held[1] + 0.5) / (toxic.sum() + 1)) - np.log((held[0] + 0.5) / ((1 - toxic).sum() + 1))
-    return np.where(held[1] >= TELLING_TEXTS, odds, -9.0)[number]
+    return np.where(held[1] >= max(3, TELLING_SHARE * toxic.sum()), odds, -9.0)[number]
 
 
 def _worst(words: Words, value: np.ndarray, texts: np.ndarray) -> np.ndarray:
