@@ -43,6 +43,17 @@ def one_per_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
 
 
+def join_one(many: DataFrame, one: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows to the one row of their key, whose column ``size`` says how many rows have
+    it; rows without one are left out. Keys that hold over a thousandth of all rows, so
+    fewer than a thousand keys, are broadcast instead of being dealt to one task each.
+    Both tables are read more than once, so they should be written ones."""
+    total = one.agg(F.sum(size)).first()[0] or 0
+    common = F.col(size) * 1000 > total
+    hot, rest = F.broadcast(one.filter(common).drop(size)), one.filter(~common).drop(size)
+    return many.join(hot, key).unionByName(many.join(hot.select(key), key, "left_anti").join(rest, key))
+
+
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and all others as one column ``_others``, so that columns an operator
     adds can't meet one of the table's own."""

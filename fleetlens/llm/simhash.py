@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.rows import KEY, one_per_key, restored, set_aside, with_key
+from fleetlens.llm.rows import KEY, join_one, one_per_key, restored, set_aside, with_key
 from fleetlens.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -212,10 +212,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     filed = prints.select("print").distinct().mapInArrow(_filed, "key long, print long, home boolean")
     sorted_buckets = filed.repartition("key").sortWithinPartitions("key", F.desc("home"))
     roots = connected(sorted_buckets.mapInArrow(_linked, "a long, b long"))
-    rooted = prints.join(roots, F.col("print") == F.col("node"), "left").select(
-        *KEY, "doc_id", "print", F.coalesce("root", "print").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(names, "root").select(
+    # One row per fingerprint, so that a large group of copies is one row until the end.
+    rooted = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).join(
+        roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first", "rows", F.coalesce("root", "print").alias("root")))
+    names = cut_lineage(rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("prints")))
+    named = cut_lineage(join_one(rooted, names, "root", "prints").select("print", "root", "component_id", "rows"))
+    return join_one(prints, named, "print", "rows").select(
         *KEY, "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "root", "component_id")
 
 
