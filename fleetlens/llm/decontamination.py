@@ -109,7 +109,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     suspects = suspects.select(*KEY, words_of(F.col("text")).alias("words"))
     side = WINDOW - GRAM
     # Written, since the filters below would each repeat the comparison within the join.
-    met = cut_lineage(anchors(suspects).alias("d").join(anchors(long_items).alias("i"), "print").select(
+    # An item's repeated words give the same surroundings again and again; each is compared once.
+    passages = anchors(long_items).select("item_id", "print", "around").distinct()
+    met = cut_lineage(anchors(suspects).alias("d").join(passages.alias("i"), "print").select(
         *[f"d.{c}" for c in KEY], "item_id", "d.at",
         F.zip_with("d.around", "i.around", lambda a, b: F.coalesce(a == b, F.lit(False))).alias("_same")))
     reach = lambda part: F.coalesce(F.nullif(F.array_position(part, False), F.lit(0)) - 1, F.lit(side)).cast("int")
