@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -197,20 +199,32 @@ def train_spans(texts: list[str]) -> SpanModel:
 def find_spans(model: SpanModel, text: str) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and these with the model's spans that meet none of them."""
     plain = plain_spans(text)
-    more = [s for spans in clusters(text) for s in model.best(text, spans)
-            if not any(s[0] < end and start < s[1] for start, end, _ in plain)]
+    # How far the spans reach that start before a place.
+    starts, reach = [s[0] for s in plain], [0, *accumulate((s[1] for s in plain), max)]
+    more = [s for spans in clusters(text) for s in model.best(text, spans) if reach[bisect_left(starts, s[1])] <= s[0]]
     return plain, sorted(plain + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def sampled_texts(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """Up to ``most`` different texts with figures or address signs, the same at each run. A
+    hash picks about a fifth more than that where they lie, and only those are sorted
+    and sent, however large the table is."""
+    usable = docs.filter((F.length("text") <= MAX_CHARS) & F.col("text").rlike("[0-9]{3}|@")).select(
+        "text", F.xxhash64("text").alias("hash"))
+    texts = usable.agg(F.approx_count_distinct("hash", 0.02)).first()[0]
+    picked = usable.filter(F.pmod("hash", F.lit(max(texts, 1))) < int(1.2 * most)).distinct()
+    return [r.text for r in picked.orderBy("hash", "text").limit(most).collect()]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in each whole text of (doc_id, text): doc_id, n_email, n_ip, n_card and
     n_phone of the patterns' spans, those spans as text, ``base``, and ``spans`` with
     what the model adds, as kind:start:end with commas between. Null texts are empty.
 
     The model learns from a bounded sample: SAMPLE_DOCUMENTS texts of up to MAX_CHARS
-    characters with figures in them, chosen by a hash."""
-    sample = docs.filter((F.length("text") <= MAX_CHARS) & F.col("text").rlike("[0-9]{3}|@")).select("text").distinct()
-    model = train_spans([r.text for r in sample.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()])
+    characters with figures in them, chosen by a hash. An empty table gives no rows, and
+    repeated rows are kept."""
+    model = train_spans(sampled_texts(docs))
     listed = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
     def found(texts: pd.Series) -> pd.DataFrame:
