@@ -10,15 +10,17 @@ turns repeats of a payload into revisit records that refer to the first.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.rows import join_one
 from fleetlens.session import cut_lineage
 
 FIELDS = {b"1": ("url", "ip", "date", "type", "length"),
@@ -29,12 +31,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def unzipped(content: bytes) -> bytes:
     """A file's bytes, decompressed if it is a row of gzip members."""
-    out = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(out) if out else content
+    return gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
 
 
 def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -113,10 +110,11 @@ def read_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> None:
-    """Convert a folder of ARC files to a new folder of WARC files. Of records with equal
+    """Convert all files of a folder, ARC files of any name, zipped or not, to a new folder of WARC
+    files. Names that start with a dot or an underscore are left out, as everywhere in Spark. Of records with equal
     payloads, empty ones included, the one with the smallest X-Page-Id, and then the
     first by file and place, is a response; the others are revisits."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(arc_path).select(
+    files = spark.read.format("binaryFile").load(arc_path).select(
         F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +130,10 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> None
 
     schema = pa.schema([("file", pa.string()), ("place", pa.int64()), ("page_id", pa.int64()), ("digest", pa.string())])
     seen = cut_lineage(files.mapInArrow(digests, "file string, place long, page_id long, digest string"))
-    first = seen.groupBy("digest").agg(F.min(F.struct(
-        F.col("page_id").isNull().alias("unnamed"), "page_id", "file", "place")).alias("first"), F.count("*").alias("n"))
-    repeats = seen.join(first.filter("n > 1"), "digest").filter(
+    first = cut_lineage(seen.groupBy("digest").agg(F.min(F.struct(
+        F.col("page_id").isNull().alias("unnamed"), "page_id", "file", "place")).alias("first"),
+        F.count("*").alias("n")).filter("n > 1"))
+    repeats = join_one(seen, first, "digest", "n").filter(
         "file != first.file or place != first.place").select("file", "place", "first.file", "first.place").toDF(
         "file", "place", "first_file", "first_place")
 
@@ -183,10 +182,14 @@ def read_archives(spark: SparkSession, warc_path: str) -> DataFrame:
                                  fields["WARC-Type"], fields.get("WARC-Refers-To")))
                 yield from pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema).to_batches()
 
-    found = cut_lineage(spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(warc_path)
+    found = cut_lineage(spark.read.format("binaryFile").load(warc_path)
                         .select("content").mapInArrow(parsed, "record_id string, page_id long, payload_bytes long, "
                                                       "payload_digest string, record_type string, refers_to_id string"))
+    revisits = found.filter("refers_to_id is not null")
     responses = found.filter("record_type = 'response'").select(
         F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"))
-    return found.join(responses, "refers_to_id", "left").select(
+    first = cut_lineage(revisits.groupBy("refers_to_id").agg(F.count("*").alias("n")).join(
+        responses, "refers_to_id", "left"))
+    return found.filter("refers_to_id is null").withColumn("refers_to", F.lit(None).cast("long")).unionByName(
+        join_one(revisits, first, "refers_to_id", "n")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
