@@ -65,3 +65,14 @@ def test_outdated_drivers_are_found_where_candidates_arise(spark, tables_dir, se
     assert pairs(candidates) == [(1, 1), (1, 2), (1, 4), (1, 5), (2, 1), (2, 4), (2, 5)]
     assert pairs(drv.outdated_drivers(drv.latest_drivers(candidates))) == [(1, 2)]
     assert "Exchange" not in after_last_join(plan_of(spark, drivers.outdated_drivers, tables_dir))
+
+
+def test_selection_counts_candidates_without_sorting_them(spark, tables_dir, selection):
+    devices, catalogue = selection
+    candidates = drv.match_drivers(devices, catalogue)
+    selected = drv.outdated_drivers(drv.latest_drivers(candidates))
+    got = drv.selection_summary(devices, candidates, selected, drv.driver_content(selected, catalogue)).drop("category")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 4, 1, [2], ["c", "c2"]), (2, 3, 0, [], []), (3, 0, 0, [], [])]
+    plan = plan_of(spark, drivers.driver_selection, tables_dir)
+    assert not re.search(r"windowspecdefinition\(resource_id#\w+, _inf", plan)
