@@ -76,3 +76,11 @@ def test_selection_counts_candidates_without_sorting_them(spark, tables_dir, sel
         (1, 4, 1, [2], ["c", "c2"]), (2, 3, 0, [], []), (3, 0, 0, [], [])]
     plan = plan_of(spark, drivers.driver_selection, tables_dir)
     assert not re.search(r"windowspecdefinition\(resource_id#\w+, _inf", plan)
+
+
+def test_content_is_looked_up_for_selected_drivers_only(spark, tables_dir, selection):
+    devices, catalogue = selection
+    selected = drv.outdated_drivers(drv.latest_drivers(drv.match_drivers(devices, catalogue)))
+    assert sorted(tuple(r) for r in drv.driver_content(selected, catalogue).collect()) == [(1, "c"), (1, "c2")]
+    plan = plan_of(spark, drivers.driver_content, tables_dir)
+    assert not re.search(r"windowspecdefinition\(resource_id#\w+, _inf", plan)
