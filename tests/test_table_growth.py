@@ -84,3 +84,9 @@ def test_content_is_looked_up_for_selected_drivers_only(spark, tables_dir, selec
     assert sorted(tuple(r) for r in drv.driver_content(selected, catalogue).collect()) == [(1, "c"), (1, "c2")]
     plan = plan_of(spark, drivers.driver_content, tables_dir)
     assert not re.search(r"windowspecdefinition\(resource_id#\w+, _inf", plan)
+
+
+def test_latest_drivers_need_no_sort_of_the_candidates(spark, tables_dir, selection):
+    assert pairs(drv.latest_drivers(drv.match_drivers(*selection))) == [(1, 2), (1, 5), (2, 4), (2, 5)]
+    above = after_last_join(plan_of(spark, drivers.latest_drivers, tables_dir))
+    assert not re.search("Exchange|Window|Sort ", above)
