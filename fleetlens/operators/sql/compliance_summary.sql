@@ -10,8 +10,8 @@ j AS (SELECT ap.resource_id, pv.*, ap.a.applied_order AS applied_order
 eff AS (
   SELECT resource_id, key_path, value_name, value, type, policy_name, applied_order FROM j
   QUALIFY row_number() OVER (PARTITION BY resource_id, lower(key_path), lower(value_name)
-    ORDER BY applied_order DESC NULLS LAST, policy_name NULLS LAST, key_path NULLS LAST,
-             value_name NULLS LAST, value NULLS LAST, type NULLS LAST) = 1),
+    ORDER BY applied_order DESC NULLS LAST, value NULLS LAST, type NULLS LAST,
+             key_path NULLS LAST, value_name NULLS LAST, policy_name NULLS LAST) = 1),
 reg AS (SELECT resource_id, unnest(registry) AS r, generate_subscripts(registry, 1) AS pos FROM snap),
 obs AS (SELECT resource_id, lower(r.key_path) AS k, lower(r.value_name) AS n, r.value AS observed FROM reg
         QUALIFY row_number() OVER (PARTITION BY resource_id, lower(r.key_path), lower(r.value_name) ORDER BY pos) = 1),

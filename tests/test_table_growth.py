@@ -8,7 +8,8 @@ from contextlib import contextmanager
 import pytest
 
 from fleetlens.operators import drivers as drv
-from fleetlens.plans import drivers
+from fleetlens.operators import policy as pol
+from fleetlens.plans import drivers, policy
 from fleetlens.sources.schemas import schema_of
 
 
@@ -90,3 +91,25 @@ def test_latest_drivers_need_no_sort_of_the_candidates(spark, tables_dir, select
     assert pairs(drv.latest_drivers(drv.match_drivers(*selection))) == [(1, 2), (1, 5), (2, 4), (2, 5)]
     above = after_last_join(plan_of(spark, drivers.latest_drivers, tables_dir))
     assert not re.search("Exchange|Window|Sort ", above)
+
+
+@pytest.fixture
+def policies(spark):
+    """Policy A is applied twice; B and C share an order, where the smaller value wins."""
+    inventory = spark.createDataFrame([(
+        1, dt.datetime(2024, 1, 1), [("a", 1), ("A", 3), ("B", 2), ("C", 2), ("local policy", 9)],
+        [("hklm\\x", "S2", None), ("HKLM\\X", "s2", "1"), ("HKLM\\x", "s3", "1")])],
+        "resource_id long, collected_at timestamp, applied_policies array<struct<policy_name:string,applied_order:int>>, "
+        "registry array<struct<key_path:string,value_name:string,value:string>>")
+    values = spark.createDataFrame(
+        [("A", "HKLM\\X", "S1", "5", "DWord"), ("B", "HKLM\\X", "s1", "1", "DWord"), ("B", "HKLM\\X", "S2", "2", "DWord"),
+         ("C", "HKLM\\X", "S2", "1", "DWord"), ("B", "HKLM\\X", "S3", None, "DWord"), ("C", "HKLM\\X", "S3", "1", "DWord"),
+         ("Local Policy", "HKLM\\X", "S4", "1", "DWord")],
+        "policy_name string, key_path string, value_name string, value string, type string")
+    return inventory, values
+
+
+def test_winning_settings_are_not_sorted(spark, tables_dir, policies):
+    got = pol.effective_policy(*policies).select("value_name", "value", "policy_name", "applied_order").collect()
+    assert sorted(tuple(r) for r in got) == [("S1", "5", "A", 3), ("S2", "1", "C", 2), ("S3", "1", "C", 2)]
+    assert not re.search("Exchange|Window|Sort ", after_last_join(plan_of(spark, policy.effective_policy, tables_dir)))
