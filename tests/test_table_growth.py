@@ -6,6 +6,7 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import drivers as drv
 from fleetlens.operators import policy as pol
@@ -113,3 +114,10 @@ def test_winning_settings_are_not_sorted(spark, tables_dir, policies):
     got = pol.effective_policy(*policies).select("value_name", "value", "policy_name", "applied_order").collect()
     assert sorted(tuple(r) for r in got) == [("S1", "5", "A", 3), ("S2", "1", "C", 2), ("S3", "1", "C", 2)]
     assert not re.search("Exchange|Window|Sort ", after_last_join(plan_of(spark, policy.effective_policy, tables_dir)))
+
+
+def test_a_policy_applied_without_order_comes_last(spark, policies):
+    inventory, values = policies
+    applied = "from_json('[{\"p\": \"A\"}, {\"p\": \"B\", \"o\": 0}]', 'array<struct<p:string,o:int>>')"
+    got = pol.effective_policy(inventory.withColumn("applied_policies", F.expr(applied).cast(inventory.schema["applied_policies"].dataType)), values)
+    assert {r.value_name: r.value for r in got.collect()} == {"s1": "1", "S2": "2", "S3": None}
