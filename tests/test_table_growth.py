@@ -121,3 +121,11 @@ def test_a_policy_applied_without_order_comes_last(spark, policies):
     applied = "from_json('[{\"p\": \"A\"}, {\"p\": \"B\", \"o\": 0}]', 'array<struct<p:string,o:int>>')"
     got = pol.effective_policy(inventory.withColumn("applied_policies", F.expr(applied).cast(inventory.schema["applied_policies"].dataType)), values)
     assert {r.value_name: r.value for r in got.collect()} == {"s1": "1", "S2": "2", "S3": None}
+
+
+def test_verdicts_are_counted_where_they_arise(spark, tables_dir, policies):
+    verdicts = pol.evaluate_compliance(pol.effective_policy(*policies))
+    assert sorted((r.value_name, r.observed, r.compliant) for r in verdicts.collect() if r.observed) == [("S3", "1", True)]
+    assert [tuple(r)[:4] for r in pol.compliance_summary(verdicts).collect()] == [(1, 3, 1, 2)]
+    plan = plan_of(spark, policy.compliance_summary, tables_dir)
+    assert len(re.findall(r"\w+Join", plan)) == 1
