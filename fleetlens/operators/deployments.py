@@ -185,22 +185,28 @@ def retirement_plan(apps: DataFrame) -> DataFrame:
 def collection_members(apps: DataFrame, programs: DataFrame) -> DataFrame:
     """Devices with any product code of an app's deployment type installed.
 
-    The three codes of each type are unpivoted and matched to program product
-    codes after trimming and upper-casing; the code list is small, so Spark
-    broadcasts it against the program table.
+    The codes of each type are matched to the product codes of a device after
+    trimming and upper-casing. A device that has several codes of a type counts at
+    the first of them, so the matches, which grow with apps times devices, need
+    not be held to find repeats. The list of codes is sent to every task.
     """
+    def code(c: str) -> Column:
+        return F.upper(F.trim(c))
+
     codes = (
         apps.select("ci_id", F.explode("deployment_types").alias("t"))
-        .select("ci_id", F.col("t.name").alias("deployment_type"),
-                F.explode(F.array("t.product_code", "t.source_update_code", "t.detection_code"))
-                .alias("code"))
-        .select("ci_id", "deployment_type", F.upper(F.trim("code")).alias("_code"))
-        .filter(F.col("_code").isNotNull() & (F.col("_code") != ""))
-        .distinct()
+        .groupBy("ci_id", F.col("t.name").alias("deployment_type"))
+        .agg(F.flatten(F.collect_list(F.array(*map(code, ("t.product_code", "t.source_update_code", "t.detection_code")))))
+             .alias("_all"))
+        .withColumn("_all", F.array_distinct(F.filter("_all", lambda c: c.isNotNull() & (c != ""))))
+        .select("ci_id", "deployment_type", "_all", F.posexplode("_all").alias("_at", "_code"))
+        .select("ci_id", "deployment_type", "_code", F.slice("_all", F.lit(1), F.col("_at")).alias("_earlier"))
     )
-    installed = programs.select("resource_id", F.upper(F.trim("product_code")).alias("_code"))
-    return (codes.join(installed, "_code")
-            .select("ci_id", "deployment_type", "resource_id").distinct())
+    # Dealt out by device first: a task gathers the programs of its own devices only.
+    installed = (programs.select("resource_id", code("product_code").alias("_code")).filter(F.col("_code").isNotNull())
+                 .repartition("resource_id").groupBy("resource_id").agg(F.collect_set("_code").alias("_has")))
+    return (installed.withColumn("_code", F.explode("_has")).join(F.broadcast(codes), "_code")
+            .filter(~F.arrays_overlap("_has", "_earlier")).select("ci_id", "deployment_type", "resource_id"))
 
 
 SXS_PREFIX = "[sxs "

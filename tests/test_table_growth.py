@@ -8,9 +8,10 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import deployments as dep
 from fleetlens.operators import drivers as drv
 from fleetlens.operators import policy as pol
-from fleetlens.plans import drivers, policy
+from fleetlens.plans import deployments, drivers, policy
 from fleetlens.sources.schemas import schema_of
 
 
@@ -129,3 +130,14 @@ def test_verdicts_are_counted_where_they_arise(spark, tables_dir, policies):
     assert [tuple(r)[:4] for r in pol.compliance_summary(verdicts).collect()] == [(1, 3, 1, 2)]
     plan = plan_of(spark, policy.compliance_summary, tables_dir)
     assert len(re.findall(r"\w+Join", plan)) == 1
+
+
+def test_members_with_several_codes_count_once(spark, tables_dir):
+    apps = spark.createDataFrame([(7, [("setup", "{a}", " {B}", None), ("setup", "{C}", "", "{A}")])],
+                                 "ci_id long, deployment_types array<struct<name:string,product_code:string,"
+                                 "source_update_code:string,detection_code:string>>")
+    programs = spark.createDataFrame([(1, "{A}"), (1, "{b} "), (1, "{A}"), (2, "{c}"), (3, None), (4, "{d}")],
+                                     "resource_id long, product_code string")
+    got = dep.collection_members(apps, programs).collect()
+    assert sorted(tuple(r) for r in got) == [(7, "setup", 1), (7, "setup", 2)]
+    assert "Aggregate" not in after_last_join(plan_of(spark, deployments.collection_members, tables_dir))
