@@ -246,9 +246,12 @@ def load_program_inventory(programs: DataFrame, devices: DataFrame) -> tuple[Dat
     have a non-blank name; they are distinct after trimming the name and carry
     ``install_on``, the install date parsed as yyyyMMdd (null when it does not
     parse). Quarantined rows keep their columns and a ``reason``.
+
+    Rows are dealt out by device first, where their repeats meet: a part of a
+    file unpacks to far more rows than one task should hold.
     """
     known = devices.select("resource_id", F.lit(True).alias("_known")).distinct()
-    tagged = programs.join(known, "resource_id", "left").withColumn(
+    tagged = programs.repartition("resource_id").join(known, "resource_id", "left").withColumn(
         "reason",
         F.when(F.col("_known").isNull(), "unknown_device")
         .when(~non_blank(F.col("display_name")), "blank_display_name"),

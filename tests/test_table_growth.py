@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from fleetlens.operators import deployments as dep
 from fleetlens.operators import drivers as drv
 from fleetlens.operators import policy as pol
-from fleetlens.plans import deployments, drivers, policy
+from fleetlens.plans import deployments, drivers, policy, reports
 from fleetlens.sources.schemas import schema_of
 
 
 @contextmanager
-def large_tables(spark):
-    """Plans as for tables that are too large to broadcast."""
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+def large_tables(spark, broadcast="-1"):
+    """Plans as for tables that are too large to broadcast, or broadcast up to a size."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in changed}
     try:
         for k, v in changed.items():
@@ -141,3 +141,11 @@ def test_members_with_several_codes_count_once(spark, tables_dir):
     got = dep.collection_members(apps, programs).collect()
     assert sorted(tuple(r) for r in got) == [(7, "setup", 1), (7, "setup", 2)]
     assert "Aggregate" not in after_last_join(plan_of(spark, deployments.collection_members, tables_dir))
+
+
+@pytest.mark.parametrize("job", [reports.load_program_inventory])
+def test_programs_are_dealt_out_by_device_before_they_are_grouped(spark, tables_dir, job):
+    with large_tables(spark, "10m"):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    above_programs = plan[:plan.index("FileScan parquet")]
+    assert above_programs.rindex("Exchange hashpartitioning(resource_id") > above_programs.rindex("Aggregate(")
