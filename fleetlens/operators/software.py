@@ -193,9 +193,11 @@ def software_install_counts(programs: DataFrame) -> DataFrame:
 
     Titles group on the trimmed, case-folded name and show the smallest
     trimmed spelling. The distinct count is planned as a two-level aggregate,
-    so a very common title is pre-aggregated on every partition first.
+    so a very common title is pre-aggregated on every partition first. Rows are
+    dealt out by device before that, since a part of a file unpacks to far more
+    of them than one task should sort.
     """
-    p = programs.select("resource_id", F.trim("display_name").alias("_title"), "version")
+    p = programs.select("resource_id", F.trim("display_name").alias("_title"), "version").repartition("resource_id")
     return (
         p.groupBy(F.lower("_title").alias("_key"), "version")
         .agg(F.min("_title").alias("title"),

@@ -143,7 +143,7 @@ def test_members_with_several_codes_count_once(spark, tables_dir):
     assert "Aggregate" not in after_last_join(plan_of(spark, deployments.collection_members, tables_dir))
 
 
-@pytest.mark.parametrize("job", [reports.load_program_inventory])
+@pytest.mark.parametrize("job", [reports.load_program_inventory, reports.software_install_counts])
 def test_programs_are_dealt_out_by_device_before_they_are_grouped(spark, tables_dir, job):
     with large_tables(spark, "10m"):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
