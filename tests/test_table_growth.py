@@ -149,3 +149,8 @@ def test_programs_are_dealt_out_by_device_before_they_are_grouped(spark, tables_
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     above_programs = plan[:plan.index("FileScan parquet")]
     assert above_programs.rindex("Exchange hashpartitioning(resource_id") > above_programs.rindex("Aggregate(")
+
+
+@pytest.mark.parametrize("job", [drivers.outdated_drivers, policy.compliance_summary])
+def test_health_checks_sort_neither_candidates_nor_settings(spark, tables_dir, job):
+    assert not re.search(r"windowspecdefinition\(resource_id#\w+, _(inf|k)", plan_of(spark, job, tables_dir))
