@@ -70,6 +70,18 @@ def test_outdated_drivers_are_found_where_candidates_arise(spark, tables_dir, se
     assert "Exchange" not in after_last_join(plan_of(spark, drivers.outdated_drivers, tables_dir))
 
 
+def test_candidates_of_installed_drivers_are_those_of_the_same_kind(spark, selection):
+    devices, catalogue = selection
+    repeated = devices.withColumn("installed_drivers", F.concat("installed_drivers", "installed_drivers"))
+    assert pairs(drv.match_drivers(repeated, catalogue, installed_only=True)) == [(1, 1), (1, 2), (1, 4), (2, 1), (2, 4)]
+
+
+@pytest.mark.parametrize("job", [drivers.outdated_drivers])
+def test_devices_are_not_repeated_for_each_hardware_id(spark, tables_dir, job):
+    """Each row holds all hardware IDs of its device, so a row per ID grows with their square."""
+    assert "explode(_has" not in plan_of(spark, job, tables_dir)
+
+
 def test_selection_counts_candidates_without_sorting_them(spark, tables_dir, selection):
     devices, catalogue = selection
     candidates = drv.match_drivers(devices, catalogue)
