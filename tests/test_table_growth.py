@@ -13,6 +13,7 @@ from fleetlens.operators import drivers as drv
 from fleetlens.operators import policy as pol
 from fleetlens.plans import deployments, drivers, policy, reports
 from fleetlens.sources.schemas import schema_of
+from fleetlens.sources.tables import Tables
 
 
 @contextmanager
@@ -82,6 +83,13 @@ def test_devices_are_not_repeated_for_each_hardware_id(spark, tables_dir, job):
     assert "explode(_has" not in plan_of(spark, job, tables_dir)
 
 
+def test_hardware_is_reduced_to_its_ids_before_snapshots_are_compared(spark, tables_dir):
+    with large_tables(spark):
+        plan = drv.device_hardware(Tables(spark, tables_dir).device_inventory)._jdf.queryExecution().executedPlan().toString()
+    moved = plan[plan.index("Exchange hashpartitioning(resource_id"):]
+    assert "AS hardware_ids" in moved and "AS hardware_ids" not in plan[:plan.index("Exchange hashpartitioning(resource_id")]
+
+
 def test_selection_counts_candidates_without_sorting_them(spark, tables_dir, selection):
     devices, catalogue = selection
     candidates = drv.match_drivers(devices, catalogue)
