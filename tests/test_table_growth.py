@@ -77,7 +77,7 @@ def test_candidates_of_installed_drivers_are_those_of_the_same_kind(spark, selec
     assert pairs(drv.match_drivers(repeated, catalogue, installed_only=True)) == [(1, 1), (1, 2), (1, 4), (2, 1), (2, 4)]
 
 
-@pytest.mark.parametrize("job", [drivers.outdated_drivers])
+@pytest.mark.parametrize("job", [drivers.outdated_drivers, drivers.driver_content])
 def test_devices_are_not_repeated_for_each_hardware_id(spark, tables_dir, job):
     """Each row holds all hardware IDs of its device, so a row per ID grows with their square."""
     assert "explode(_has" not in plan_of(spark, job, tables_dir)
