@@ -108,13 +108,19 @@ def services_to_start(services: DataFrame, dependencies: DataFrame, required: li
 def msi_install_sources(products: DataFrame, uninstall_entries: DataFrame) -> DataFrame:
     """Original install source by product code; the 32-bit registry view wins
     when both views hold the product. ``uninstall_entries``: resource_id,
-    product_code, view ('32' or '64'), install_source, package_file."""
-    e = uninstall_entries.withColumn("_code", F.upper(F.trim("product_code")))
-    best = (e.groupBy("resource_id", "_code")
-            .agg(F.max_by(F.struct("view", "install_source", "package_file"),
-                          F.when(F.col("view") == "32", 2).otherwise(1)).alias("b")))
-    p = products.select("resource_id", "product_code", F.upper(F.trim("product_code")).alias("_code"))
-    return p.join(best, ["resource_id", "_code"]).select(
+    product_code, view ('32' or '64'), install_source, package_file.
+
+    Products and entries meet in one grouping by device and code instead of a join, so tables
+    that are already dealt out by device are not moved again."""
+    code = F.upper(F.trim("product_code")).alias("_code")
+    entry = F.struct("view", "install_source", "package_file").alias("_entry")
+    both = (products.select("resource_id", code, "product_code")
+            .unionByName(uninstall_entries.select("resource_id", code, entry), allowMissingColumns=True)
+            .filter(F.col("resource_id").isNotNull() & F.col("_code").isNotNull()))
+    preferred = F.when(F.col("_entry.view") == "32", 2).when(F.col("_entry").isNotNull(), 1)
+    best = both.groupBy("resource_id", "_code").agg(F.collect_list("product_code").alias("_products"),
+                                                    F.max_by("_entry", preferred).alias("b"))
+    return best.filter(F.col("b").isNotNull()).select("resource_id", F.explode("_products").alias("product_code"), "b").select(
         "resource_id", "product_code", F.col("b.view").alias("view"),
         F.concat_ws("\\", F.regexp_replace("b.install_source", r"\\+$", ""), F.col("b.package_file"))
         .alias("install_path"))

@@ -53,6 +53,19 @@ def test_msi_sources_prefer_32_bit_view(spark):
     assert got == [("{A}", "C:\\x86\\a.msi"), ("{B}", "C:\\b\\b.msi")]
 
 
+def test_msi_sources_of_tables_dealt_out_by_device_stay_there(spark):
+    fields = "resource_id long, product_code string"
+    products = spark.createDataFrame([(1, "{A}"), (1, " {a}"), (1, "{C}"), (2, "{A}"), (3, None)], fields)
+    entries = spark.createDataFrame([(1, "{a}", "64", "C:\\x\\", "a.msi"), (2, "{A}", None, None, "b.msi"), (2, "{D}", "32", "C:\\d", "d.msi"),
+                                     (3, None, "32", "C:\\n", "n.msi")],
+                                    f"{fields}, view string, install_source string, package_file string")
+    sources = ch.msi_install_sources(products.repartition("resource_id"), entries.repartition("resource_id"))
+    assert sorted((r.resource_id, r.product_code, r.install_path) for r in sources.collect()) == [
+        (1, " {a}", "C:\\x\\a.msi"), (1, "{A}", "C:\\x\\a.msi"), (2, "{A}", "b.msi")]
+    assert sources._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert "ENSURE_REQUIREMENTS" not in sources._jdf.queryExecution().executedPlan().toString()
+
+
 LISTING = (" USERNAME              SESSIONNAME        ID  STATE   IDLE TIME  LOGON TIME\r\n"
            ">ann                   console             1  Active      none   1/8/2024 9:00 AM\r\n"
            " bob                                       2  Disc          10   1/8/2024 8:00 AM\r\n")
