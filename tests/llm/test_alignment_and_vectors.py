@@ -101,6 +101,24 @@ def test_words_encoded_apart_give_the_tokenizers_ids():
     assert [g.tolist() for g in encoder.encode(pa.array(texts))] == want
 
 
+@needs_tokenizers
+def test_words_of_letters_are_not_searched_for_places_to_part_them():
+    class Unused:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            assert not texts
+            return []
+
+    rng = random.Random(3)
+    # Made-up words: Latin letters of every lead byte, some with a stop.
+    letters = "aeinorstABE" + "".join(map(chr, range(0xC0, 0x250, 7))).replace("\xd7", "").replace("\xf7", "")
+    texts = ["".join(" " + "".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", "s.", "n,"])
+                     for _ in range(300)) for _ in range(100)]
+    encoder = Encoder(jobs.tokenizer_definition())
+    want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder.tokenizer = Unused()
+    assert [g.tolist() for g in encoder.encode(pa.array(texts))] == want
+
+
 def _exact_neighbours(rows, every, top):
     kept = {(i, tuple(v)) for i, v in rows if i is not None and v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     out = {}
